@@ -60,26 +60,47 @@ def _log_bin(area: Column) -> Column:
     return F.floor(F.log(area) / LOG_BIN_WIDTH).cast("int")
 
 
-def _band_bins(area: Column) -> Column:
-    """Array of the log-area bins that the band of ``area`` overlaps."""
-    low = F.floor((F.log(area * (1 - AREA_BAND)) - _BIN_MARGIN) / LOG_BIN_WIDTH).cast("int")
-    high = F.floor((F.log(area * (1 + AREA_BAND)) + _BIN_MARGIN) / LOG_BIN_WIDTH).cast("int")
+# Relative area gap searched first; profiles that find enough listings within it are
+# decided without looking at the rest of their band.
+NARROW_BAND = 0.02
+PROFILE = ["p_property", "p_bed", "p_bath", "p_sqft"]
+
+
+def _unit_profiles(units: DataFrame) -> DataFrame:
+    """Distinct (property, bed, bath, sqft) of the units."""
+    return units.select(
+        F.col("property").alias("p_property"),
+        F.col("bed").alias("p_bed"),
+        F.col("bath").alias("p_bath"),
+        F.col("sqft").alias("p_sqft"),
+    ).distinct()
+
+
+def _band_bins_of(area: Column, band: float) -> Column:
+    low = F.floor((F.log(area * (1 - band)) - _BIN_MARGIN) / LOG_BIN_WIDTH).cast("int")
+    high = F.floor((F.log(area * (1 + band)) + _BIN_MARGIN) / LOG_BIN_WIDTH).cast("int")
     return F.sequence(low, high)
 
 
-def _profiles_in_band(units: DataFrame, comps: DataFrame) -> DataFrame:
-    """Unit profiles joined with the listing levels inside their area band."""
-    profiles = (
-        units.select(
-            F.col("property").alias("p_property"),
-            F.col("bed").alias("p_bed"),
-            F.col("bath").alias("p_bath"),
-            F.col("sqft").alias("p_sqft"),
+def _profiles_in_band(profiles: DataFrame, comps: DataFrame, band: float = AREA_BAND) -> DataFrame:
+    """Listing counts within ``band`` of each unit profile, per listing area.
+
+    One row per (profile, area) with ``n_other`` = listings of that area; plus, for areas
+    holding listings of the profile's own property, a correction row moving those
+    listings from ``n_other`` to ``n_same``. Sums over the rows of an area give the
+    other-property and same-property listing counts at that area.
+    """
+    binned = profiles.withColumn("bin", F.explode(_band_bins_of(F.col("p_sqft"), band)))
+    levels = (
+        comps.groupBy(
+            F.col("bed").alias("l_bed"),
+            F.col("bath").cast("double").alias("l_bath"),
+            F.col("sqft").alias("l_sqft"),
         )
-        .distinct()
-        .withColumn("bin", F.explode(_band_bins(F.col("p_sqft"))))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("l_bin", _log_bin(F.col("l_sqft")))
     )
-    levels = (
+    own_levels = (
         comps.groupBy(
             F.col("bed").alias("l_bed"),
             F.col("bath").cast("double").alias("l_bath"),
@@ -87,62 +108,95 @@ def _profiles_in_band(units: DataFrame, comps: DataFrame) -> DataFrame:
             F.col("property").alias("l_property"),
         )
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("bin", _log_bin(F.col("l_sqft")))
+        .withColumn("l_bin", _log_bin(F.col("l_sqft")))
     )
     delta = sqft_delta(F.col("p_sqft"), F.col("l_sqft"))
-    return profiles.join(
-        levels,
+    same_group = (
         (F.col("p_bed") == F.col("l_bed"))
         & (F.col("p_bath") == F.col("l_bath"))
-        & (profiles["bin"] == levels["bin"])
-        & (delta <= AREA_BAND),
+        & (F.col("bin") == F.col("l_bin"))
+    )
+    within = (delta <= band) & (delta <= AREA_BAND)
+    profile = [F.col(c) for c in PROFILE]
+    every = binned.join(levels, same_group & within).select(
+        *profile, "l_sqft", delta.alias("delta"),
+        F.col("n").alias("n_other"), F.lit(0).cast("bigint").alias("n_same"),
+        F.lit(True).alias("area_row"),
+    )
+    own = binned.join(
+        own_levels, same_group & (F.col("p_property") == F.col("l_property")) & within
     ).select(
-        "p_property", "p_bed", "p_bath", "p_sqft", "l_bed", "l_bath", "l_sqft", "l_property",
-        "n", delta.alias("delta"), (F.col("l_property") == F.col("p_property")).alias("same"),
+        *profile, "l_sqft", delta.alias("delta"),
+        (-F.col("n")).alias("n_other"), F.col("n").alias("n_same"),
+        F.lit(False).alias("area_row"),
     )
+    return every.unionByName(own)
 
 
 def profiles_with_listings(units: DataFrame, comps: DataFrame) -> DataFrame:
     """Distinct unit profiles with at least one listing in their band."""
-    return _profiles_in_band(units, comps).select(
-        "p_property", "p_bed", "p_bath", "p_sqft"
-    ).distinct()
-
+    return (
+        _profiles_in_band(_unit_profiles(units), comps)
+        .filter(F.col("area_row"))
+        .select(*PROFILE)
+        .distinct()
+    )
 
-def candidate_levels(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> DataFrame:
-    """Listing levels that can reach the top ``top_k`` of some unit profile.
 
-    Returns ``p_property, p_bed, p_bath, p_sqft`` (the profile) and ``l_bed, l_bath,
-    l_sqft, l_property`` (the level), one row per pair of profile and surviving level.
-    """
-    in_band = _profiles_in_band(units, comps)
-    profile = ["p_property", "p_bed", "p_bath", "p_sqft"]
-    running = Window.partitionBy(*profile).orderBy("delta").rangeBetween(
+def _rank_areas(in_band: DataFrame, top_k: int) -> DataFrame:
+    running = Window.partitionBy(*PROFILE).orderBy("delta").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    peers = Window.partitionBy(*profile, "delta")
-    whole = Window.partitionBy(*profile)
-    n_other = F.when(~F.col("same"), F.col("n")).otherwise(F.lit(0))
-    n_same = F.when(F.col("same"), F.col("n")).otherwise(F.lit(0))
+    peers = Window.partitionBy(*PROFILE, "delta")
+    area = Window.partitionBy(*PROFILE, "l_sqft")
+    whole = Window.partitionBy(*PROFILE)
     ranked = in_band.select(
-        "*",
-        (F.sum(n_other).over(running) - F.sum(n_other).over(peers)).alias("other_before"),
-        (F.sum(n_same).over(running) - F.sum(n_same).over(peers)).alias("same_before"),
-        F.sum(n_other).over(whole).alias("other_total"),
+        *PROFILE, "l_sqft", "area_row",
+        (F.sum("n_other").over(running) - F.sum("n_other").over(peers)).alias("other_before"),
+        (F.sum("n_same").over(running) - F.sum("n_same").over(peers)).alias("same_before"),
+        F.sum("n_other").over(whole).alias("other_total"),
+        F.sum("n_other").over(area).alias("area_other"),
+        F.sum("n_same").over(area).alias("area_same"),
     )
     same_needed = F.greatest(F.lit(top_k) - F.col("other_total"), F.lit(0))
-    keep = (~F.col("same") & (F.col("other_before") < top_k)) | (
-        F.col("same") & (F.col("same_before") < same_needed)
-    )
-    return ranked.filter(keep).select(
-        "p_property", "p_bed", "p_bath", "p_sqft", "l_bed", "l_bath", "l_sqft", "l_property"
+    return ranked.select(
+        "*",
+        ((F.col("area_other") > 0) & (F.col("other_before") < top_k)).alias("keep_other"),
+        ((F.col("area_same") > 0) & (F.col("same_before") < same_needed)).alias("keep_same"),
     )
 
 
-def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> DataFrame:
-    """Unit lines paired with the listings that may rank in their top ``top_k``."""
-    levels = candidate_levels(units, comps, top_k)
-    listing = comps.select(
+def candidate_levels(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """Listing areas that can reach the top ``top_k`` of some unit profile.
+
+    Returns the profile ``p_property, p_bed, p_bath, p_sqft``, the listing area ``l_sqft``
+    and two flags: ``keep_other`` (its other-property listings may rank) and
+    ``keep_same`` (its same-property listings may fill up the ranking), with the counts
+    ``other_before``, ``area_other`` and ``area_same`` behind them.
+
+    The search runs in two passes. A profile with ``top_k`` other-property listings within
+    ``NARROW_BAND`` is decided by that narrow search alone: every area before its
+    threshold lies inside it, and no same-property fill-up is needed. Only the remaining
+    profiles search their whole band.
+    """
+    profiles = _unit_profiles(units)
+    columns = [*PROFILE, "l_sqft", "keep_other", "keep_same", "other_before", "area_other",
+               "area_same"]
+    narrow = _rank_areas(_profiles_in_band(profiles, comps, NARROW_BAND), top_k)
+    decided = narrow.filter(F.col("other_total") >= top_k)
+    settled = decided.select(*PROFILE).distinct()
+    rest = profiles.join(settled, PROFILE, "left_anti")
+    wide = _rank_areas(_profiles_in_band(rest, comps, AREA_BAND), top_k)
+    keep = F.col("area_row") & (F.col("keep_other") | F.col("keep_same"))
+    return decided.filter(keep).select(*columns).unionByName(wide.filter(keep).select(*columns))
+
+
+def _ranked_listings(comps: DataFrame) -> DataFrame:
+    """Listings numbered by price within their ring (bed, bath, area)."""
+    ring = Window.partitionBy("c_bed", "c_bath", "comp_sqft").orderBy(
+        "comp_price", "comp_id", "comp_property", "is_available"
+    )
+    return comps.select(
         F.col("comp_id"),
         F.col("property").alias("comp_property"),
         F.col("bed").alias("c_bed"),
@@ -150,31 +204,132 @@ def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> D
         F.col("sqft").alias("comp_sqft"),
         F.col("comp_price"),
         F.col("is_available"),
+    ).withColumn("price_rank", F.row_number().over(ring))
+
+
+def _price_windows(queries: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Listings of each query's ring within its price window.
+
+    A query ``(c_bed, c_bath, comp_sqft, rent, k)`` asks for the ``k`` listings of the ring
+    whose prices lie nearest the rent. With ``pos`` listings priced below the rent, those
+    lie between the ranks ``pos - k + 1`` and ``pos + k``; widening the window to whole
+    price levels at both ends keeps every listing tied with its edges. Any listing outside
+    has ``k`` listings strictly nearer the rent, so it can never be among the ``k`` nearest.
+    """
+    ring = ["c_bed", "c_bath", "comp_sqft"]
+    levels = ranked.groupBy(*ring, "comp_price").agg(
+        F.min("price_rank").alias("first_rank"), F.max("price_rank").alias("last_rank")
     )
-    per_profile = levels.join(
-        listing,
-        (F.col("l_bed") == F.col("c_bed"))
-        & (F.col("l_bath") == F.col("c_bath"))
-        & (F.col("l_sqft") == F.col("comp_sqft"))
-        & (F.col("l_property") == F.col("comp_property")),
-    ).select(
-        "p_property", "p_bed", "p_bath", "p_sqft",
-        "comp_id", "comp_property", "comp_sqft", "comp_price", "is_available",
+    sizes = levels.groupBy(*ring).agg(F.max("last_rank").alias("ring_size"))
+    # Listings priced below each rent: the last level before it in price order.
+    merged = levels.select(
+        *ring, F.col("comp_price").alias("price"), F.lit(1).alias("kind"), "last_rank",
+        F.lit(None).cast("double").alias("rent"), F.lit(None).cast("bigint").alias("k"),
+    ).unionByName(
+        queries.select(
+            *ring, F.col("rent").alias("price"), F.lit(0).alias("kind"),
+            F.lit(None).cast("int").alias("last_rank"), "rent", "k",
+        )
     )
-    unit_side = units.select(
+    before = Window.partitionBy(*ring).orderBy("price", "kind").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    positioned = (
+        merged.withColumn("below", F.coalesce(F.max("last_rank").over(before), F.lit(0)))
+        .filter(F.col("kind") == 0)
+        .join(sizes, ring)
+        .select(
+            *ring, "rent", "k",
+            F.greatest(F.col("below") - F.col("k") + 1, F.lit(1)).alias("lo_rank"),
+            F.least(F.col("below") + F.col("k"), F.col("ring_size")).alias("hi_rank"),
+        )
+    )
+    edge = ranked.select(*ring, "price_rank", "comp_price")
+    lo = edge.withColumnRenamed("price_rank", "lo_rank").withColumnRenamed("comp_price", "lo_price")
+    hi = edge.withColumnRenamed("price_rank", "hi_rank").withColumnRenamed("comp_price", "hi_price")
+    lo_level = levels.select(*ring, F.col("comp_price").alias("lo_price"), "first_rank")
+    hi_level = levels.select(*ring, F.col("comp_price").alias("hi_price"), "last_rank")
+    spans = (
+        positioned.join(lo, ring + ["lo_rank"])
+        .join(hi, ring + ["hi_rank"])
+        .join(lo_level, ring + ["lo_price"])
+        .join(hi_level, ring + ["hi_price"])
+        .select(*ring, "rent", "k",
+                F.explode(F.sequence("first_rank", "last_rank")).alias("price_rank"))
+    )
+    return spans.join(ranked, ring + ["price_rank"])
+
+
+def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> DataFrame:
+    """Unit lines paired with the listings that may rank in their top ``top_k``.
+
+    Areas entirely inside a profile's top ``top_k`` (and same-property fill-up areas)
+    contribute all their listings. At the boundary area, where more listings tie on area
+    gap than places remain, the ranking continues by price gap to the line's rent, so only
+    the listings nearest that rent are taken (``_price_windows``); lines without a positive
+    rent have no price gap and take the whole boundary area.
+    """
+    levels = candidate_levels(units, comps, top_k)
+    ranked = _ranked_listings(comps)
+    profile = ["p_property", "p_bed", "p_bath", "p_sqft"]
+    lines = units.select(
         "unit_id",
         F.col("property").alias("our_property"),
         "bed", "bath",
         F.col("sqft").alias("our_sqft"),
         "advertised_rent", "market_rent", "status", "needs_pricing",
     )
-    return unit_side.join(
-        per_profile,
+    on_profile = (
         (F.col("our_property") == F.col("p_property"))
         & (F.col("bed") == F.col("p_bed"))
         & (F.col("bath") == F.col("p_bath"))
-        & (F.col("our_sqft") == F.col("p_sqft")),
-    ).drop("p_property", "p_bed", "p_bath", "p_sqft")
+        & (F.col("our_sqft") == F.col("p_sqft"))
+    )
+    boundary = F.col("keep_other") & (F.col("other_before") + F.col("area_other") > top_k)
+    priced_line = F.col("advertised_rent") > 0
+    # Whole areas: inner other-property areas, same-property fill-up, and boundary areas of
+    # lines without a usable rent.
+    whole_areas = levels.select(
+        *profile, "l_sqft",
+        (F.col("keep_other") & ~boundary).alias("take_other"),
+        F.col("keep_same").alias("take_same"),
+        boundary.alias("boundary"),
+    )
+    same_property = F.col("comp_property") == F.col("our_property")
+    listing_cols = ["comp_id", "comp_property", "comp_sqft", "comp_price", "is_available"]
+    whole = (
+        lines.join(whole_areas, on_profile)
+        .join(
+            ranked,
+            (F.col("c_bed") == F.col("p_bed"))
+            & (F.col("c_bath") == F.col("p_bath"))
+            & (F.col("comp_sqft") == F.col("l_sqft")),
+        )
+        .filter(
+            (F.col("take_other") & ~same_property)
+            | (F.col("take_same") & same_property)
+            | (F.col("boundary") & ~F.coalesce(priced_line, F.lit(False)) & ~same_property)
+        )
+    )
+    # Boundary areas of lines with a rent: the k listings nearest the rent, where k counts
+    # the places left plus the area's own-property listings (which cannot take a place).
+    needs = levels.filter(boundary).select(
+        *profile, "l_sqft",
+        (F.lit(top_k) - F.col("other_before") + F.col("area_same")).alias("k"),
+    )
+    line_queries = lines.filter(priced_line).join(needs, on_profile).select(
+        *lines.columns,
+        F.col("p_bed").alias("c_bed"), F.col("p_bath").alias("c_bath"),
+        F.col("l_sqft").alias("comp_sqft"), F.col("advertised_rent").alias("rent"), "k",
+    )
+    ring = ["c_bed", "c_bath", "comp_sqft", "rent", "k"]
+    windows = _price_windows(line_queries.select(*ring).distinct(), ranked)
+    nearest = (
+        line_queries.join(windows.drop("price_rank"), ring)
+        .filter(~same_property)
+    )
+    columns = lines.columns + listing_cols
+    return whole.select(*columns).unionByName(nearest.select(*columns))
 
 
 def score_pairs(pairs: DataFrame) -> DataFrame:
