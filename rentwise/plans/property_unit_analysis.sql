@@ -16,7 +16,7 @@ WITH units AS (
     FROM units AS u
     JOIN competition AS c
       ON c.Bed = u.bed_text AND c.Base_Price > 0 AND c.Sq_Ft > 0
-     AND c.Base_Price BETWEEN u.advertised_rent * 0.7 AND u.advertised_rent * 1.3
+     AND c.Base_Price BETWEEN u.advertised_rent * 0.7::DOUBLE AND u.advertised_rent * 1.3::DOUBLE
     GROUP BY u.line
 )
 SELECT u.unit_id, u.unit_type, u.bed, u.bath, u.sqft, u.status, u.advertised_rent,
