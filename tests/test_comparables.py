@@ -99,3 +99,28 @@ def test_mart_invariants_hold(spark, sf_small):
         "missing_units",
     }
     assert all(v == 0 for v in counts.values()), counts
+
+
+def test_single_key_views_equal_full_mart(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from rentwise.plans import pricing, staging
+
+    full = staging.unit_competitor_pairs(spark, sf_small)
+    key = full.select("our_property", "unit_id").orderBy("our_property", "unit_id").first()
+    prop, unit = key["our_property"], key["unit_id"]
+    view = staging.unit_comparables(spark, sf_small, property=prop, unit_id=unit)
+    expected = full.filter((F.col("our_property") == prop) & (F.col("unit_id") == unit)).select(
+        *view.columns[:3], "bed", "bath", "comp_sqft", "comp_price",
+        (F.col("comp_price") / F.col("comp_sqft")).alias("comp_price_per_sqft"),
+        *view.columns[8:],
+    )
+    rows_equal(spark_rows(view), spark_rows(expected, view.columns))
+    priced = pricing.optimize_unit(spark, sf_small, property=prop, unit_id=unit,
+                                   strategy="revenue")
+    summary = staging.unit_comp_summary(spark, sf_small).filter(
+        (F.col("property") == prop) & (F.col("unit_id") == unit)
+    )
+    assert {r["median_comp_price"] for r in priced.collect()} <= {
+        r["median_comp_price"] for r in summary.collect()
+    }
