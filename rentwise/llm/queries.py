@@ -3,11 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentwise.llm import quality
-from rentwise.llm.common import read_table
+from rentwise.llm import mixing, quality, sharding
+from rentwise.llm.common import read_table, stored, words
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length, symbol and repetition counts of every document, and whether it is kept."""
     return quality.quality_verdicts(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
+    """All documents in shards whose row counts differ by at most one (the law ``rows``)."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.assign_shards(docs, n_shards, [F.col("doc_id"), F.col("text_crc32")])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix of all sources takes from each document, repeats counted."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+    targets, pieces = mixing.mix(sized)
+    taken = pieces.groupBy(F.col("doc_id").alias("t_doc"), F.col("source").alias("t_source")).agg(
+        F.sum("n_words").alias("taken"))
+    targets = targets.withColumnRenamed("source", "s_source")
+    return (
+        sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+        .join(targets, F.col("source").eqNullSafe(F.col("s_source")))
+        .join(taken, F.col("doc_id").eqNullSafe(F.col("t_doc")) & F.col("source").eqNullSafe(F.col("t_source")), "left")
+        .select("doc_id", "source", "size", "source_size", "target",
+                F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    )
