@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import mixing, quality, sharding
+from rentwise.llm import lines, mixing, quality, sharding
 from rentwise.llm.common import read_table, stored, words
 
 
@@ -39,3 +39,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", "source", "size", "source_size", "target",
                 F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
+
+
+def common_line_removal(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
+    """All documents without their common lines: line counts and a digest of the kept text.
+
+    The files of the table are added in ``n_batches`` batches, as daily deliveries would be.
+    """
+    files = sorted(read_table(spark, data_dir, "documents").inputFiles())
+    batches = [spark.read.parquet(*part) for i in range(n_batches) if (part := files[i::n_batches])]
+    return lines.drop_common_lines(batches).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
