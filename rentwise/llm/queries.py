@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import lines, mixing, quality, sharding
+from rentwise.llm import lines, mixing, quality, sharding, simhash
 from rentwise.llm.common import read_table, stored, words
 
 
@@ -50,3 +50,8 @@ def common_line_removal(spark: SparkSession, data_dir: str, n_batches: int = 4)
     batches = [spark.read.parquet(*part) for i in range(n_batches) if (part := files[i::n_batches])]
     return lines.drop_common_lines(batches).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it belongs to."""
+    return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
