@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import lines, mixing, quality, sharding, simhash
+from rentwise.llm import language_model, lines, mixing, quality, sharding, simhash
 from rentwise.llm.common import read_table, stored, words
 
 
@@ -55,3 +55,13 @@ def common_line_removal(spark: SparkSession, data_dir: str, n_batches: int = 4)
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model trained on nine tenths of them.
+
+    The checksum of the doc_id decides which tenth is held out.
+    """
+    checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_texts(docs.select("doc_id", "text", (checksum % 10 == 0).alias("held_out")))
