@@ -28,7 +28,7 @@ from rentwise.llm.common import stored
 BLOCK_BYTES = 8 << 20
 SHARD_KEYS = 3_000_000
 #: Pseudo-count that a word's own frequency gets beside the counts of its pairs.
-PRIOR = 2.0
+PRIOR = 100.0
 #: The token that ends every text. No word contains a line feed.
 END = xxhash.xxh64_intdigest(b"\n")
 _WORD, _PAIR = 1, 2

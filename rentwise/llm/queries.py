@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import language_model, lines, mixing, quality, sharding, simhash
+from rentwise.llm import language_model, licenses, lines, mixing, quality, sharding, simhash
 from rentwise.llm.common import read_table, stored, words
 
 
@@ -65,3 +65,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     docs = read_table(spark, data_dir, "documents")
     return language_model.score_texts(docs.select("doc_id", "text", (checksum % 10 == 0).alias("held_out")))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names or quotes, and where."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).drop("spans")
