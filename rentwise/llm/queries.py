@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import language_model, licenses, lines, mixing, quality, sharding, simhash
+from rentwise.llm import decontamination, language_model, licenses, lines, mixing, quality, sharding, simhash
 from rentwise.llm.common import read_table, stored, words
 
 
@@ -70,3 +70,9 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which licenses every document names or quotes, and where."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents")).drop("spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, and which one."""
+    return decontamination.contaminated(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
