@@ -81,6 +81,26 @@ def _shard_edges(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, starts), [len(keys)]])
 
 
+def _bundles(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of every batch by block, each lot as one compressed Arrow stream."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for part in parts:
+        blocks = part["block"].to_numpy()
+        order = np.argsort(blocks, kind="stable")
+        numbers, starts = np.unique(blocks[order], return_index=True)
+        streams = []
+        for rows in np.split(order, starts[1:]) if len(order) else []:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
+                stream.write_batch(part.take(pa.array(rows)))
+            streams.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(streams, pa.binary())], ["block", "docs"])
+
+
+def _unbundle(table: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(lot.as_buffer()).read_all() for lot in table["docs"])
+
+
 def _requests(table: pa.Table, n_shards: int) -> Iterator[dict]:
     """The distinct words and pairs of a block, per shard, with their counts in training texts."""
     tokens, lengths = _tokens(table["text"])
@@ -149,13 +169,13 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     n_blocks = max(1, math.ceil(size / BLOCK_BYTES))
     n_shards = max(1, math.ceil(size / 5 / SHARD_KEYS))
     blocks = docs.select("doc_id", "text", "held_out", F.pmod(
-        F.xxhash64("doc_id", F.substring("text", 1, 100)), F.lit(n_blocks)).alias("block"))
+        F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")).mapInArrow(_bundles, "block long, docs binary")
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([{"block": key[0].as_py()} | r for r in _requests(table, n_shards)])
+        return pa.Table.from_pylist([{"block": key[0].as_py()} | r for r in _requests(_unbundle(table), n_shards)])
 
-    asked = blocks.select("text", "held_out", "block").groupBy("block").applyInArrow(
+    asked = blocks.groupBy("block").applyInArrow(
         ask, "block long, kind long, shard long, n long, keys binary, counts binary")
     answers = stored(asked.groupBy("kind", "shard").applyInArrow(
         _answers, "block long, kind int, shard int, n long, counts binary, tokens long, distinct long"))
@@ -163,6 +183,7 @@ def score_texts(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
         F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
 
     def score(table: pa.Table, answer: pa.Table) -> pa.Table:
+        table = _unbundle(table)
         tokens, lengths = _tokens(table["text"])
         seen, base, full = _walk(tokens, answer, n_tokens, n_distinct, prior)
         starts = np.cumsum(lengths) - lengths
