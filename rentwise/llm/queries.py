@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import decontamination, language_model, licenses, lines, mixing, quality, sharding, simhash
+from rentwise.llm import decontamination, language, language_model, licenses, lines, mixing, quality, sharding, simhash
 from rentwise.llm.common import read_table, stored, words
 
 
@@ -76,3 +76,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a benchmark item, and which one."""
     return decontamination.contaminated(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from its text, its declared language and its source."""
+    docs = read_table(spark, data_dir, "documents")
+    return language.identify(docs.select(
+        F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"),
+    )).withColumnRenamed("id", "doc_id")
