@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import decontamination, language, language_model, licenses, lines, mixing, quality, sharding, simhash
+from rentwise.llm import decontamination, html_text, language, language_model, licenses, lines, mixing, quality, sharding, simhash
 from rentwise.llm.common import read_table, stored, words
 
 
@@ -84,3 +84,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs.select(
         F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"),
     )).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = html_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
