@@ -90,7 +90,8 @@ def drop_common_lines(batches: list[DataFrame], min_docs: int = MIN_DOCS) -> Dat
     for batch in batches:
         hashed.append(stored(hashed_lines(batch)))
         runs.add(hashed[-1])
-    common = runs.merged().filter(F.col("n_docs") >= min_docs)
+    # Stored, so that both sides of the join are shuffled for it and Spark can split a hot line.
+    common = stored(runs.merged().filter(F.col("n_docs") >= min_docs))
     dropped = (
         reduce(DataFrame.unionByName, hashed).join(common, "line")
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
