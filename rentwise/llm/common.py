@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,18 +21,51 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that driver and executors share.
 
-    The copy outlives lost executors. A session without ``spark.checkpoint.dir`` is a
-    single-machine one, so a folder of that machine serves it.
+    A session without ``spark.checkpoint.dir`` is taken for a single-machine one and gets a
+    new folder on that machine.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rentwise-checkpoints-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rentwise-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, where it outlives lost executors."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a new Parquet table in the shared folder and read back."""
+    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+#: Rows of ids and numbers up to which one side of a join is sent to every task.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, computed once, for the smaller side of a join: sent to all tasks only if it is small."""
+    df = stored(df)
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with all columns, less the rows whose doc_id is in the one column of ``ids``.
+
+    Null is an id like any other; rows that share an id go together.
+    """
+    gone = small_side(ids.toDF("_gone").distinct())
+    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+
+
 def with_running_total(df: DataFrame, groups: list[str], order: list[str], value: str,
                        name: str, cells: int = 1024) -> DataFrame:
     """``df`` with ``name``: the sum of ``value`` over the rows before each one in its group.

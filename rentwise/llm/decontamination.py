@@ -171,9 +171,3 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
         .filter(F.col("coverage") >= min_coverage)
         .select("doc_id", "item_id", "coverage", "first_word", "reworded")
     )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, without the documents that contain a benchmark item."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentwise.llm.common import stored, with_running_total
+from rentwise.llm.common import small_side, stored, with_running_total, words
 
 GOLDEN = (5 ** 0.5 - 1) / 2
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -117,3 +117,22 @@ def mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     ).select("slot", "doc_id", "source", "pass", (F.col("from") - F.col("begin")).alias("first_word"),
              (F.col("to") - F.col("from")).alias("n_words"))
     return targets, pieces
+
+
+def sized(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and ``size`` in words of ``docs``; a null text has no words."""
+    return stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """``docs`` as often as the mix begins them: not at all, once, or up to ``max_repeats`` times.
+
+    Whole documents are returned, so a source can exceed or miss its target by one document.
+    All columns are kept. Documents without words are not part of the mix.
+    """
+    _, pieces = mix(sized(docs), weights, max_repeats)
+    times = small_side(pieces.filter("first_word = 0").groupBy(
+        F.col("doc_id").alias("_id"), F.col("source").alias("_from")).agg(F.count("*").cast("int").alias("_times")))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from"))
+    return docs.join(times, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(
+        *[docs[c] for c in docs.columns])

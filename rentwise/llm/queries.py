@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm import decontamination, html_text, language, language_model, licenses, lines, mixing, quality, sharding, simhash
-from rentwise.llm.common import read_table, stored, words
+from rentwise.llm.common import read_table
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix of all sources takes from each document, repeats counted."""
-    docs = read_table(spark, data_dir, "documents")
-    sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+    sized = mixing.sized(read_table(spark, data_dir, "documents"))
     targets, pieces = mixing.mix(sized)
     taken = pieces.groupBy(F.col("doc_id").alias("t_doc"), F.col("source").alias("t_source")).agg(
         F.sum("n_words").alias("taken"))
