@@ -83,15 +83,11 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str]]:
 
 def main_text(page: str | None, slot: str | None) -> str:
     """The text in the slot of ``page``, or in its article, main part or body if it has no such slot."""
-    found: dict[str, list[str]] = {}
-    for path, silent, _, text in pieces(page or ""):
-        if not silent:
-            inside = f"{path}/"
-            for area in filter(None, (slot, "/article", "/main", "")):
-                if inside.startswith(f"{area}/") if area == slot else area in inside:
-                    found.setdefault(area, []).append(text)
-    texts = (" ".join("".join(found.get(area, ())).split()) for area in filter(None, (slot, "/article", "/main")))
-    return next(filter(None, texts), "") or " ".join("".join(found.get("", ())).split())
+    spoken = [(f"{path}/", text) for path, silent, _, text in pieces(page or "") if not silent]
+    areas = (lambda path: slot and path.startswith(f"{slot}/"), lambda path: "/article" in path,
+             lambda path: "/main" in path, lambda path: True)
+    texts = (" ".join("".join(text for path, text in spoken if inside(path)).split()) for inside in areas)
+    return next(filter(None, texts), "")
 
 
 def element_counts(pages: DataFrame) -> DataFrame:

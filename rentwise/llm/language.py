@@ -36,7 +36,7 @@ _CHUNK = 1 << 18
 
 def _trigrams(text: str | None) -> Iterator[np.ndarray]:
     """Bins of all trigrams of the lower-cased text, in pieces. Digits and signs count as blanks."""
-    data = np.frombuffer((text or "").lower().encode().translate(_LETTERS), dtype=np.uint8).astype(np.uint32)
+    data = np.frombuffer(f" {text or ''} ".lower().encode().translate(_LETTERS), dtype=np.uint8).astype(np.uint32)
     for at in range(0, max(len(data) - 2, 0), _CHUNK):
         part = data[at:at + _CHUNK + 2]
         bins = (part[:-2] * 961 + part[1:-1] * 31 + part[2:]) * np.uint32(2654435761) >> np.uint32(16)
@@ -61,7 +61,8 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str
         for bins in _trigrams(row.text):
             total += np.bincount(bins, minlength=_BINS)
     names = sorted(counts)
-    logs = [np.log((counts[name] + 0.1) / (counts[name].sum() + 0.1 * _BINS)) for name in names]
+    # Half the weight goes to random bytes, so a few rare trigrams don't rule a language out.
+    logs = [np.log(0.5 * counts[name] / max(1, counts[name].sum()) + 0.5 / _BINS) for name in names]
     return [*names, UNDETERMINED], np.stack([*logs, np.full(_BINS, -np.log(_BINS))], axis=1).astype(np.float32)
 
 
