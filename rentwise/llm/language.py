@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentwise.llm.common import stored
+from rentwise.llm.common import small_side, stored
 
 #: About how many labelled rows train the text model.
 SAMPLE_ROWS = 4000
@@ -128,7 +128,7 @@ def identify(records: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     # By Bayes' rule the weight of a declaration is its share of languages over the overall one.
     declared = _shares(known, "declared", n, overall).join(F.broadcast(overall.withColumnRenamed("prior", "overall"))).select(
         "declared", F.when(F.col("declared") != "", F.zip_with("prior", "overall", lambda p, o: p / o)).alias("weight"))
-    joined = rows.join(hosts, "host", "left").join(declared, "declared", "left")
+    joined = rows.join(small_side(hosts), "host", "left").join(small_side(declared), "declared", "left")
     neutral = F.array_repeat(F.lit(1.0), n)
     fused = F.zip_with(F.zip_with("evidence", "prior", lambda e, p: e + F.log(p)), F.coalesce("weight", neutral),
                        lambda e, w: e + F.log(w))
