@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +36,10 @@ def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("text").load(path).limit(0).collect()
         return True
-    except Exception:  # a missing folder is reported by the reader as an analysis error
-        return False
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> DataFrame:

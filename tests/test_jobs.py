@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rentwise.operators import comparables
 from rentwise.operators.comparables import MART_COLUMNS
 from rentwise.operators.ordering import with_position
 from rentwise.plans import batch, portfolio, staging
@@ -16,7 +19,19 @@ from rentwise.streaming import jobs
 from tests.conftest import rows_equal, spark_rows
 
 
-def test_global_position_matches_row_number(spark, sf_small):
+@pytest.mark.parametrize("reuse, partitions", [("true", 8), ("false", 3)])
+def test_global_position_matches_row_number(spark, sf_small, reuse, partitions):
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.exchange.reuse", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        check_positions(spark, sf_small)
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+
+
+def check_positions(spark, sf_small):
     snap = Inputs(spark, sf_small).snapshot
     order = portfolio.work_queue_order()
     ours = with_position(snap, order).select("position", *portfolio.SNAPSHOT_ORDER_COLUMNS)
@@ -69,9 +84,71 @@ def test_incremental_mart_equals_batch_mart(spark, sf_small):
     root = tempfile.mkdtemp(prefix="rentwise-stream-", dir="/tmp")
     mart_dir = jobs.run_incremental_mart(spark, sf_small, root=root)
     columns = [c for c in MART_COLUMNS if c != "created_at"]
-    streamed = spark.read.parquet(mart_dir)
-    rows_equal(spark_rows(streamed, columns),
-               spark_rows(staging.unit_competitor_pairs(spark, sf_small), columns))
+    streamed, built = jobs.current_mart(spark, mart_dir), staging.unit_competitor_pairs(spark, sf_small)
+    assert streamed.dtypes == built.dtypes
+    rows_equal(spark_rows(streamed, columns), spark_rows(built, columns))
+
+
+@pytest.fixture
+def many_files(spark, sf_small, tmp_path):
+    """The sources as tables of several files, the last file of the streamed ones held back."""
+    later = {}
+    for table in ("rent_roll", "competition", "pricing_requests"):
+        parts = spark.read.parquet(f"{sf_small}/{table}.parquet").randomSplit([0.35, 0.35, 0.3], 7)
+        path = f"{tmp_path}/{table}.parquet"
+        if table == "rent_roll":
+            parts[2].coalesce(1).write.mode("append").parquet(path)
+        else:
+            later[path] = parts[2]
+        for part in parts[:2]:
+            part.coalesce(1).write.mode("append").parquet(path)
+
+    def deliver():
+        for path, part in later.items():
+            part.coalesce(1).write.mode("append").parquet(path)
+
+    return str(tmp_path), deliver
+
+
+def test_streams_follow_tables_of_several_files(spark, many_files, monkeypatch):
+    folder, deliver = many_files
+    monkeypatch.setattr(jobs, "FILES_PER_BATCH", 1)
+    root = tempfile.mkdtemp(prefix="rentwise-stream-", dir="/tmp")
+    columns = [c for c in MART_COLUMNS if c != "created_at"]
+    for arrive in (lambda: None, deliver):
+        arrive()
+        mart = jobs.current_mart(spark, jobs.run_incremental_mart(spark, folder, root=root))
+        rows_equal(spark_rows(mart, columns), spark_rows(staging.unit_competitor_pairs(spark, folder), columns))
+        latest = publish.read_current(spark, jobs.run_listing_latest(spark, folder, root=root))
+        lines = tables.read_competition(spark, folder).filter("Property is not null and Unit is not null")
+        counts = lines.groupBy("Property", "Unit").agg(F.max("Scraped_At"), F.min("Scraped_At"), F.count("*"))
+        rows_equal(spark_rows(latest, ["Property", "Unit", "Scraped_At", "first_seen", "captures"]), spark_rows(counts))
+        served = spark.read.parquet(f"{jobs.run_pricing_requests(spark, folder, root=root)}/outcomes")
+        rows_equal(spark_rows(served, batch.OUTCOME_COLUMNS), spark_rows(batch.batch_outcome(spark, folder)))
+
+
+def test_another_reference_day_gets_its_own_state(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="rentwise-stream-", dir="/tmp")
+    for day in ("2026-09-01", "2026-06-01"):
+        mart = jobs.current_mart(spark, jobs.run_incremental_mart(spark, sf_small, day, root=root))
+        built = staging.unit_competitor_pairs(spark, sf_small, day)
+        flags = ["our_property", "unit_id", "comp_rank", "needs_pricing"]
+        rows_equal(spark_rows(mart, flags), spark_rows(built, flags))
+
+
+def test_equal_prices_with_cents_are_a_valid_mart(spark):
+    units = spark.createDataFrame(
+        [("P", f"u{i}", 2, 1.0, 900.0, 1500.1, 1500.1, "VACANT", True) for i in range(6)],
+        "property string, unit_id string, bed long, bath double, sqft double, advertised_rent double, "
+        "market_rent double, status string, needs_pricing boolean")
+    comps = spark.createDataFrame(
+        [("Q", f"c{i}", 2, 1.0, 900.0, 1234.56 + j, True) for j in range(2) for i in range(10 * j, 10 * j + 10)],
+        "property string, comp_id string, bed long, bath double, sqft double, comp_price double, is_available boolean")
+    mart = comparables.unit_competitor_pairs(units, comps, datetime(2026, 9, 1))
+    assert {r.violations for r in jobs.validation_counts(mart, units, comps).collect()} == {0}
+    broken = mart.withColumn("avg_comp_price", F.col("max_comp_price") + 0.01)
+    counts = {r.check: r.violations for r in jobs.validation_counts(broken, units, comps).collect()}
+    assert counts["stats_order"] == mart.count()
 
 
 def test_pricing_stream_equals_batch(spark, sf_small):
@@ -83,18 +160,19 @@ def test_pricing_stream_equals_batch(spark, sf_small):
     rows_equal(spark_rows(outcomes), spark_rows(batch.batch_outcome(spark, sf_small)))
 
 
-def test_nightly_refresh_publishes_and_keeps_last_good(spark, sf_small):
+def test_nightly_refresh_publishes_and_keeps_last_good(spark, sf_small, monkeypatch):
     root = tempfile.mkdtemp(prefix="rentwise-nightly-", dir="/tmp")
     mart_dir = jobs.run_nightly_refresh(spark, sf_small, root=root)
     first = publish.current_commit(spark, mart_dir)
     published = jobs.current_mart(spark, mart_dir)
     rows_equal(spark_rows(published), spark_rows(staging.unit_competitor_pairs(spark, sf_small)))
-    # A failing run (no such sources) leaves the previous version current.
-    try:
-        jobs.run_nightly_refresh(spark, sf_small + "/missing", root=root)
-    except Exception:
-        pass
+    # A build that breaks an invariant is refused, and the previous version stays current.
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "AREA_BAND", 0.0)
+        with pytest.raises(jobs.MartValidationError, match="sqft_band"):
+            jobs.run_nightly_refresh(spark, sf_small, root=root)
     assert publish.current_commit(spark, mart_dir)["version"] == first["version"]
+    rows_equal(spark_rows(jobs.current_mart(spark, mart_dir)), spark_rows(published))
     # A rerun publishes a new version with identical rows.
     jobs.run_nightly_refresh(spark, sf_small, root=root)
     assert publish.current_commit(spark, mart_dir)["version"] == first["version"] + 1
