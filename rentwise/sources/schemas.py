@@ -1,4 +1,4 @@
-"""Declared schemas of the three raw sources and the column types each one accepts.
+"""Declared schemas of the raw sources and the column types each one accepts.
 
 Sources arrive as the business exports them, so a reader accepts a few stored types per
 column (an integer bathroom count, a bedroom count stored as text, ...) and casts them
@@ -51,7 +51,10 @@ PRICING_REQUESTS = T.StructType(
     ]
 )
 
+LISTING_CAPTURES = T.StructType([T.StructField("listing_id", T.LongType()), *COMPETITION.fields])
+
 DECLARED = {
+    "listing_captures": LISTING_CAPTURES,
     "rent_roll": RENT_ROLL,
     "competition": COMPETITION,
     "pricing_requests": PRICING_REQUESTS,
@@ -95,6 +98,10 @@ REQUIRED = {
     ],
 }
 
+REQUIRED["listing_captures"] = [
+    ("listing_id", _INTEGER), *REQUIRED["competition"], ("Scraped_At", ("timestamp", "timestamp_ntz")),
+]
+
 # Columns read when present but not required by the checks (capture time of a listing).
 OPTIONAL = {"competition": [("Scraped_At", ("timestamp", "timestamp_ntz"))]}
 
