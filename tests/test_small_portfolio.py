@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
-from rentwise.plans import diagnostics, market, portfolio, pricing, property, staging
+from rentwise.plans import batch, diagnostics, market, portfolio, pricing, property, staging
 from rentwise.sources import schemas
 from tests.conftest import rows_equal
 
@@ -140,3 +140,38 @@ def test_demand_and_elasticity(spark, folder):
     assert sweep["102", -0.001].revenue_rent == 1687.5
     assert sweep["102", -0.003].revenue_probability == pytest.approx(0.925)
     assert sweep["102", -0.03].revenue_rent == 1372.5
+
+
+# (request_id, strategy, weight, max_units, property, unit_ids) and what becomes of it.
+REQUESTS = [
+    ((1, "revenue", None, None, ELM, ["101", "101", " 101", "999"]), (2, 2), [(ELM, "101"), (ELM, "101")]),
+    ((2, "lease_up", None, None, None, ["101", "104"]), (3, 3), [(ELM, "101"), (ELM, "104"), (OAK, "101")]),
+    ((3, "revenue", 0.2, 1, None, ["101", "102"]), (2, 2), [(ELM, "101"), (OAK, "101")]),
+    ((4, "revenue", None, 0, None, ["101"]), (0, 0), []),
+    ((5, "revenue", 0.7, 0, None, None), (4, 3), [(ELM, "101"), (ELM, "102"), (OAK, "101")]),
+    ((6, "revenue", None, None, None, []), (4, 3), [(ELM, "101"), (ELM, "102"), (OAK, "101")]),
+    ((7, "balanced", None, 1, None, None), (1, 1), [(ELM, "101")]),
+    ((8, "balanced", 0.5, 3, None, None), (3, 2), [(ELM, "101"), (ELM, "102")]),
+    ((9, "balanced", 0.5, 1, OAK, None), (1, 0), []),
+    ((10, "balanced", 1.0, None, OAK, None), (2, 1), [(OAK, "101")]),
+    ((11, "Revenue", None, None, None, None), "invalid_strategy", []),
+    ((12, "balanced", 2.0, None, None, None), "invalid_weight", []),
+]
+
+
+def test_batch_requests(spark, folder):
+    rows = [(i, ON, strategy, weight, None, most, name, units) for (i, strategy, weight, most, name, units), *_ in REQUESTS]
+    spark.createDataFrame(rows, schemas.PRICING_REQUESTS).write.mode("overwrite").parquet(f"{folder}/pricing_requests.parquet")
+    priced = batch.batch_optimize(spark, folder).collect()
+    assert sorted((r.request_id, r.property, r.unit_id) for r in priced) == [
+        (request[0], *unit) for request, _, units in REQUESTS for unit in units]
+    suggested = {(r.request_id, r.property, r.unit_id): r.suggested_rent for r in priced}
+    assert (suggested[5, ELM, "101"], suggested[7, ELM, "101"], suggested[10, OAK, "101"]) == (1560.0, 1440.0, 1235.0)
+    outcomes = {r.request_id: r for r in batch.batch_outcome(spark, folder).collect()}
+    for (i, *_), outcome, _ in REQUESTS:
+        got = outcomes[i]
+        if isinstance(outcome, str):
+            assert (got.valid, got.reason, got.total_units_processed) == (False, outcome, None)
+        else:
+            assert (got.total_units_processed, got.successful_optimizations) == outcome
+            assert got.failed_optimizations == outcome[0] - outcome[1]
