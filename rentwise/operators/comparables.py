@@ -192,10 +192,10 @@ def candidate_levels(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) ->
 
 
 def _ranked_listings(comps: DataFrame) -> DataFrame:
-    """Listings numbered by price within their ring (bed, bath, area)."""
-    ring = Window.partitionBy("c_bed", "c_bath", "comp_sqft").orderBy(
-        "comp_price", "comp_id", "comp_property", "is_available"
-    )
+    """Listings numbered within their ring (bed, bath, area), by price and in tie order."""
+    ring = Window.partitionBy("c_bed", "c_bath", "comp_sqft")
+    by_price = ring.orderBy("comp_price", "comp_id", "comp_property", "is_available")
+    ties = ring.orderBy("comp_id", "comp_property", "comp_price", "is_available")
     return comps.select(
         F.col("comp_id"),
         F.col("property").alias("comp_property"),
@@ -204,7 +204,9 @@ def _ranked_listings(comps: DataFrame) -> DataFrame:
         F.col("sqft").alias("comp_sqft"),
         F.col("comp_price"),
         F.col("is_available"),
-    ).withColumn("price_rank", F.row_number().over(ring))
+    ).withColumns({
+        "price_rank": F.row_number().over(by_price), "tie_rank": F.row_number().over(ties),
+    })
 
 
 def _price_windows(queries: DataFrame, ranked: DataFrame) -> DataFrame:
@@ -267,7 +269,7 @@ def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> D
     contribute all their listings. At the boundary area, where more listings tie on area
     gap than places remain, the ranking continues by price gap to the line's rent, so only
     the listings nearest that rent are taken (``_price_windows``); lines without a positive
-    rent have no price gap and take the whole boundary area.
+    rent have no price gap and take the first listings in tie order.
     """
     levels = candidate_levels(units, comps, top_k)
     ranked = _ranked_listings(comps)
@@ -287,13 +289,14 @@ def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> D
     )
     boundary = F.col("keep_other") & (F.col("other_before") + F.col("area_other") > top_k)
     priced_line = F.col("advertised_rent") > 0
-    # Whole areas: inner other-property areas, same-property fill-up, and boundary areas of
-    # lines without a usable rent.
+    # Whole areas: inner other-property areas and same-property fill-up; at the boundary area,
+    # the first listings for lines without a usable rent.
+    places = F.lit(top_k) - F.col("other_before") + F.col("area_same")
     whole_areas = levels.select(
         *profile, "l_sqft",
         (F.col("keep_other") & ~boundary).alias("take_other"),
         F.col("keep_same").alias("take_same"),
-        boundary.alias("boundary"),
+        F.when(boundary, places).otherwise(0).alias("first"),
     )
     same_property = F.col("comp_property") == F.col("our_property")
     listing_cols = ["comp_id", "comp_property", "comp_sqft", "comp_price", "is_available"]
@@ -308,15 +311,14 @@ def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> D
         .filter(
             (F.col("take_other") & ~same_property)
             | (F.col("take_same") & same_property)
-            | (F.col("boundary") & ~F.coalesce(priced_line, F.lit(False)) & ~same_property)
+            | ((F.col("tie_rank") <= F.col("first")) & ~F.coalesce(priced_line, F.lit(False))
+               & ~same_property)
         )
     )
     # Boundary areas of lines with a rent: the k listings nearest the rent, where k counts
     # the places left plus the area's own-property listings (which cannot take a place).
     needs = levels.filter(boundary).select(
-        *profile, "l_sqft",
-        (F.lit(top_k) - F.col("other_before") + F.col("area_same")).alias("k"),
-    )
+        *profile, "l_sqft", places.alias("k"))
     line_queries = lines.filter(priced_line).join(needs, on_profile).select(
         *lines.columns,
         F.col("p_bed").alias("c_bed"), F.col("p_bath").alias("c_bath"),
@@ -325,7 +327,7 @@ def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> D
     ring = ["c_bed", "c_bath", "comp_sqft", "rent", "k"]
     windows = _price_windows(line_queries.select(*ring).distinct(), ranked)
     nearest = (
-        line_queries.join(windows.drop("price_rank"), ring)
+        line_queries.join(windows.drop("price_rank", "tie_rank"), ring)
         .filter(~same_property)
     )
     columns = lines.columns + listing_cols
