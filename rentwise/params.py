@@ -9,6 +9,7 @@ and unit the dashboard opens on.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import SparkSession
@@ -92,3 +93,14 @@ def work_dir(spark: SparkSession, value: str | None = None) -> str:
             "no shared folder configured: set spark.rentwise.warehouseDir or spark.checkpoint.dir"
         )
     return checkpoint_dir.rstrip("/") + "/rentwise"
+
+
+def job_dir(spark: SparkSession, data_dir: str, name: str, root: str | None = None,
+            *settings: object) -> str:
+    """Folder of job ``name`` for the sources in ``data_dir``, under the shared work folder.
+
+    A job whose state depends on ``settings`` has a folder of its own for each of them.
+    """
+    identity = "|".join([data_dir.rstrip("/"), *map(str, settings)])
+    tag = hashlib.sha1(identity.encode()).hexdigest()[:12]
+    return f"{work_dir(spark, root)}/{tag}/{name}"

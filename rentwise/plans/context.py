@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentwise import params
 from rentwise.operators import comparables, snapshot, staging
-from rentwise.sources import tables
+from rentwise.sources import catalog, tables
 
 
 class Inputs:
@@ -57,3 +57,30 @@ class Inputs:
     @cached_property
     def comp_summary(self) -> DataFrame:
         return comparables.comp_summary(self.mart)
+
+
+class NamedInputs(Inputs):
+    """The same layers over catalogue tables.
+
+    With ``mart``, the name of a published comparables mart, comparables are read from there.
+    """
+
+    def __init__(self, spark: SparkSession, rent_roll: str, competition: str, mart: str | None = None,
+                 as_of: date | str | None = None, run_ts: datetime | str | None = None):
+        super().__init__(spark, "", as_of, run_ts)
+        self.names = {"rent_roll": rent_roll, "competition": competition}
+        self.mart_name = mart
+
+    @cached_property
+    def rent_roll(self) -> DataFrame:
+        return tables.conform(catalog.named_table(self.spark, self.names["rent_roll"]), "rent_roll")
+
+    @cached_property
+    def competition(self) -> DataFrame:
+        return tables.conform(catalog.named_table(self.spark, self.names["competition"]), "competition")
+
+    @cached_property
+    def mart(self) -> DataFrame:
+        if self.mart_name is None:
+            return comparables.unit_competitor_pairs(self.units, self.comps, self.run_ts)
+        return catalog.named_table(self.spark, self.mart_name)

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from rentwise.functions import columns as C
 from rentwise.operators.bands import band_bins, log_bin
+from rentwise.params import job_dir
 from rentwise.plans.context import Inputs
-from rentwise.sources import tables
+from rentwise.sources import publish, tables
 
 AREA_BAND = 0.15
 # Largest price step taken for a real change, in percent.
@@ -70,9 +71,8 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def elasticity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_elasticity(captures: DataFrame) -> DataFrame:
     """Per unit type, how the chance to lease within 30 days moves with each percent of price change."""
-    captures = _captures(spark, data_dir)
     before = F.lag("price").over(Window.partitionBy("listing_id").orderBy("Scraped_At"))
     at = F.col("Scraped_At")
     changes = (
@@ -91,6 +91,27 @@ def elasticity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def elasticity_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the elasticities and publish them for the pricing jobs; return them as stored."""
+    table = job_dir(spark, data_dir, "elasticity")
+    publish.publish(fit_elasticity(_captures(spark, data_dir)), table)
+    return publish.read_current(spark, table)
+
+
+def with_fitted_elasticity(spark: SparkSession, data_dir: str, units: DataFrame) -> DataFrame:
+    """``units`` with the ``elasticity`` last published for their unit type.
+
+    It is null, which means the default, for types without a fit and where demand did not
+    fall with the price.
+    """
+    fitted = publish.read_current(spark, job_dir(spark, data_dir, "elasticity"))
+    if fitted is None:
+        raise LookupError(f"no elasticities published for {data_dir}; run elasticity_fit first")
+    falling = F.when(F.col("elasticity") < 0, F.col("elasticity")).alias("elasticity")
+    # One row per unit type, of which there are a handful.
+    return units.join(F.broadcast(fitted.select("unit_type", falling)), "unit_type", "left")
+
+
 def lease_up_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from first capture to lease, by unit type and price position among similar listings."""
     captures = _captures(spark, data_dir)

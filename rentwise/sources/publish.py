@@ -64,6 +64,14 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(commit["data_path"])
 
 
+def read_version(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    """One committed version; older versions stay readable after newer ones are published."""
+    rows = committed_versions(spark, table_dir).filter(F.col("version") == version).collect()
+    if not rows:
+        raise LookupError(f"{table_dir} has no committed version {version}")
+    return spark.read.parquet(rows[0]["data_path"])
+
+
 def data_path(table_dir: str, version: int) -> str:
     return f"{table_dir}/data/v{version:012d}"
 

@@ -53,7 +53,17 @@ PRICING_REQUESTS = T.StructType(
 
 LISTING_CAPTURES = T.StructType([T.StructField("listing_id", T.LongType()), *COMPETITION.fields])
 
+SIGNED_LEASES = T.StructType(
+    [
+        T.StructField("lease_id", T.LongType()),
+        T.StructField("Property", T.StringType()),
+        T.StructField("Unit", T.StringType()),
+        T.StructField("Signed_Rent", T.DoubleType()),
+    ]
+)
+
 DECLARED = {
+    "signed_leases": SIGNED_LEASES,
     "listing_captures": LISTING_CAPTURES,
     "rent_roll": RENT_ROLL,
     "competition": COMPETITION,
@@ -102,6 +112,10 @@ REQUIRED["listing_captures"] = [
     ("listing_id", _INTEGER), *REQUIRED["competition"], ("Scraped_At", ("timestamp", "timestamp_ntz")),
 ]
 
+REQUIRED["signed_leases"] = [
+    ("lease_id", _INTEGER), ("Property", ("string",)), ("Unit", ("string",)), ("Signed_Rent", _NUMBER),
+]
+
 # Columns read when present but not required by the checks (capture time of a listing).
 OPTIONAL = {"competition": [("Scraped_At", ("timestamp", "timestamp_ntz"))]}
 

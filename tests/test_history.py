@@ -59,6 +59,10 @@ def test_elasticity(spark, captures):
     assert got[0] == ("2BR", 2, 0.5, pytest.approx(-0.05))
     assert got[1] == ("UNKNOWN", 1, 1.0, None)
     assert len(got) == 2
+    # Pricing takes the fits from the published table, and the default where there is none.
+    units = spark.createDataFrame([("2BR",), ("UNKNOWN",), ("3BR",)], "unit_type string")
+    assert rows(history.with_fitted_elasticity(spark, folder, units), "unit_type") == [
+        ("2BR", pytest.approx(-0.05)), ("3BR", None), ("UNKNOWN", None)]
 
 
 def test_lease_up_velocity(spark, captures):

@@ -9,6 +9,7 @@ import pytest
 
 from rentwise.plans import batch, diagnostics, market, portfolio, pricing, property, staging
 from rentwise.sources import schemas
+from rentwise.streaming import reports
 from tests.conftest import rows_equal
 
 ELM, OAK, PINE, BIRCH = "Elm Court", "Oak House", "Pine Park", "Birch Row"
@@ -37,6 +38,10 @@ LISTINGS = [
     (BIRCH, None, "2 Beds", 2.0, 900.0, 2000.0, "Available Now", ON),
     (BIRCH, "10", "2 Beds", 2.0, 900.0, -5.0, "Available Now", ON),
 ]
+SIGNED_LEASES = [
+    (1, ELM, "101", 1330.0), (2, ELM, "104", 2160.0), (3, OAK, "102", 1900.0),
+    (4, ELM, "103", 0.0), (5, ELM, "103", None), (6, PINE, "1", 1400.0), (7, None, "101", 1400.0),
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +49,7 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("portfolio"))
     spark.createDataFrame(RENT_ROLL, schemas.RENT_ROLL).coalesce(1).write.parquet(f"{path}/rent_roll.parquet")
     spark.createDataFrame(LISTINGS, schemas.COMPETITION).coalesce(1).write.parquet(f"{path}/competition.parquet")
+    spark.createDataFrame(SIGNED_LEASES, schemas.SIGNED_LEASES).write.parquet(f"{path}/signed_leases.parquet")
     settings = {"spark.rentwise.property": ELM, "spark.rentwise.unitId": "104"}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -53,6 +59,15 @@ def folder(spark, tmp_path_factory):
 
 
 EXPECTED = [
+    (reports.nightly_property_report,
+     "property units needs_pricing below_market at_market above_market without_comps monthly_opportunity priced "
+     "annual_revenue_impact", [(ELM, 5, 2, 4, 0, 1, 0, 1000.0, 2, 4117.5), (OAK, 2, 2, 1, 1, 0, 0, 2200.0, 1, 2280.0)]),
+    # Both lines of unit 104 are equal and count once; the rent of 0 can't be priced.
+    (reports.suggested_rent_backtest,
+     "lease_id property unit_id signed_rent current_rent revenue_rent lease_up_rent balanced_rent closest_strategy", [
+         (1, ELM, "101", 1330.0, 1200.0, 1560.0, 1320.0, 1440.0, "lease_up"),
+         (2, ELM, "104", 2160.0, 1800.0, 2340.0, 1980.0, 2160.0, "balanced"),
+         (3, OAK, "102", 1900.0, 0.0, None, None, None, None)]),
     (staging.property_list, "property", [(ELM,), (OAK,)]),
     (staging.unit_key_conflicts, "property unit_id lines versions conflicting", [(ELM, "104", 2, 1, False)]),
     # Both lines of unit 104 bring their three listings into its set.
