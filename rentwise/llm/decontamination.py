@@ -4,7 +4,8 @@ Texts are reduced to templates: numbers, units and names become typed placeholde
 of template words are joined with those of the benchmark items by hash. Along one diagonal
 (an item's place in a document) the words that fill the placeholders must be exchanged
 consistently: the same word of the item always for the same word of the document. So an item
-is found again with new parameters, while a chance likeness is not.
+is found again with new parameters, while a chance likeness is not. Short windows find what
+is left between edited words, long ones also passages full of numbers.
 """
 
 from __future__ import annotations
@@ -20,9 +21,12 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.common import stored
 
-#: Words in a window, how many of them must not be placeholders, and the share of an item's
-#: windows that a document must hold.
+#: Words in a long and a short window. At one place, a document must share as many words with
+#: an item as a long window has; fewer are a chance likeness, unless they are the whole item.
 WINDOW = 8
+SHORT_WINDOW = 4
+#: Words besides placeholders that an item needs to be found with other parameters, and the
+#: share of an item's words that a document must hold.
 MIN_LITERAL = 4
 MIN_COVERAGE = 0.5
 
@@ -61,64 +65,79 @@ class _Words(dict):
         return value
 
 
-def template_windows(text: str | None, known: _Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every template window of ``text``, and per word what fills its placeholder.
+def template_windows(text: str | None, known: _Words, sizes: list[int] | None = None) -> tuple[list, np.ndarray]:
+    """(size, hashes) of all template windows of ``text``, and per word what fills its placeholder.
 
-    A capital letter makes a name, except at the beginning of a sentence. A window with too
-    few literal words says little as a template, so it stands for its exact words. A text
-    shorter than a window is one window.
+    A capital letter makes a name, except at the beginning of a sentence. A window with more
+    placeholders than other words says little as a template, so it stands for its exact
+    words. Without ``sizes`` windows are long and short ones, or one for all of a text that
+    is shorter than a long window.
     """
     raw = np.fromiter(map(known.__getitem__, (text or "").encode().split()), dtype=np.uint64)
     if not len(raw):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return [], np.zeros(0, np.int64)
     kind, words = raw & _KIND, raw & ~np.uint64(7)
     starts = np.concatenate([[True], (raw[:-1] & _END) > 0])
     kind = np.where((kind == _CAPITAL) & starts, _LITERAL, kind)
     template = words.copy()
     for which, placeholder in _PLACEHOLDER.items():
         template[kind == which] = placeholder
-    size = min(WINDOW, len(raw))
-    n = len(raw) - size + 1
-    hashes, exact, literal = np.full(n, size, np.uint64), np.full(n, size, np.uint64), np.zeros(n, np.int64)
-    for i in range(size):
-        hashes = (hashes ^ template[i:i + n]) * np.uint64(0x9E3779B97F4A7C15)
-        exact = (exact ^ words[i:i + n]) * np.uint64(0xD6E8FEB86659FD93)
-        literal += kind[i:i + n] == _LITERAL
-    hashes = np.where(literal >= min(MIN_LITERAL, size), hashes, exact)
+    sizes = sizes or ([SHORT_WINDOW, WINDOW] if len(raw) >= WINDOW else [len(raw)])
+    found = []
+    hashes, exact, literal = np.zeros(len(raw), np.uint64), np.zeros(len(raw), np.uint64), np.zeros(len(raw), np.int64)
+    for i in range(min(max(sizes), len(raw))):
+        n = len(raw) - i
+        hashes = (hashes[:n] ^ template[i:]) * np.uint64(0x9E3779B97F4A7C15)
+        exact = (exact[:n] ^ words[i:]) * np.uint64(0xD6E8FEB86659FD93)
+        literal = literal[:n] + (kind[i:] == _LITERAL)
+        if i + 1 in sizes:
+            mixed = np.where(2 * literal > i, hashes, exact) ^ np.uint64(i + 1)
+            found.append((i + 1, (mixed ^ mixed >> np.uint64(29)).view(np.int64)))
     slots = np.where(kind == _LITERAL, np.uint64(0), words | np.uint64(1))
-    return (hashes ^ hashes >> np.uint64(29)).view(np.int64), slots.view(np.int64)
+    return found, slots.view(np.int64)
 
 
-def windows(texts: DataFrame, id_column: str, possible: np.ndarray | None = None) -> DataFrame:
-    """(``id``, ``window``, ``at``, ``slots``) for the template windows of ``texts``.
+def windows(texts: DataFrame, id_column: str, sizes: list[int] | None = None,
+            possible: np.ndarray | None = None) -> DataFrame:
+    """(``id``, ``copy``, ``n_words``, ``window``, ``at``, ``slots``) for the template windows of ``texts``.
 
-    ``slots`` holds what fills the placeholders, 0 for literal words. With ``possible``, a
-    bit table of wanted hashes, only windows that may be wanted are returned.
+    ``copy`` is a hash of the text, ``n_words`` its length. ``slots`` holds what fills the
+    placeholders, 0 for literal words. With ``possible``, a bit table of wanted hashes, only
+    windows that may be wanted are returned.
     """
     id_type = texts.schema[id_column].dataType.simpleString()
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words()
         for part in parts:
-            rows, hashes, places, slots = [], [], [], []
+            rows, copies, lengths, hashes, places, slots = [], [], [], [], [], []
             for row, text in enumerate(part["text"]):
-                found, fill = template_windows(text.as_py(), known)
-                at = np.arange(len(found))
-                if possible is not None:
-                    low = found & ((1 << _FILTER_BITS) - 1)
-                    at = np.flatnonzero(possible[low >> 6] >> (low & 63) & 1)
-                rows.append(np.full(len(at), row))
-                hashes.append(found[at])
-                places.append(at)
-                slots += [fill[i:i + WINDOW] for i in at]
+                text = text.as_py()
+                cut, fill = template_windows(text, known, sizes)
+                copy = None
+                for size, found in cut:
+                    at = np.arange(len(found))
+                    if possible is not None:
+                        low = found & ((1 << _FILTER_BITS) - 1)
+                        at = np.flatnonzero(possible[low >> 6] >> (low & 63) & 1)
+                    if not len(at):
+                        continue
+                    copy = copy or xxhash.xxh64_intdigest(text) >> 1
+                    rows.append(np.full(len(at), row))
+                    copies.append(np.full(len(at), copy))
+                    lengths.append(np.full(len(at), len(fill)))
+                    hashes.append(found[at])
+                    places.append(at)
+                    slots += [fill[i:i + size] for i in at]
             if slots:
                 yield pa.RecordBatch.from_arrays(
-                    [part["id"].take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(hashes)),
-                     pa.array(np.concatenate(places)), pa.array(slots, pa.list_(pa.int64()))],
-                    ["id", "window", "at", "slots"])
+                    [part["id"].take(pa.array(np.concatenate(rows))),
+                     *[pa.array(np.concatenate(values)) for values in (copies, lengths, hashes, places)],
+                     pa.array(slots, pa.list_(pa.int64()))],
+                    ["id", "copy", "n_words", "window", "at", "slots"])
 
     return texts.select(F.col(id_column).alias("id"), "text").mapInArrow(
-        scan, f"id {id_type}, window long, at long, slots array<long>")
+        scan, f"id {id_type}, copy long, n_words long, window long, at long, slots array<long>")
 
 
 def possible_hashes(hashes: DataFrame) -> np.ndarray:
@@ -136,38 +155,65 @@ def possible_hashes(hashes: DataFrame) -> np.ndarray:
     return table
 
 
+def shared_words(hits: list[dict], n_words: int) -> tuple[list[int], bool]:
+    """Places of the item's words that ``hits`` on one diagonal cover, and whether any is exchanged.
+
+    A hit has ``i_at``, the place of a window in the item, and what fills its placeholders in
+    the item (``i_slots``) and in the document (``slots``). There are no places if
+    placeholders are not exchanged consistently or too few words are shared.
+    """
+    exchanged = {(old, new) for hit in hits for old, new in zip(hit["i_slots"], hit["slots"]) if old and new}
+    if not len(exchanged) == len({old for old, _ in exchanged}) == len({new for _, new in exchanged}):
+        return [], False
+    covered = {hit["i_at"] + i: old for hit in hits for i, old in enumerate(hit["i_slots"])}
+    reworded = any(old != new for old, new in exchanged)
+    if len(covered) < min(WINDOW, n_words):
+        return [], False
+    if reworded and n_words < WINDOW and sum(not old for old in covered.values()) < MIN_LITERAL:
+        return [], False
+    return sorted(covered), reworded
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. The
-    result has ``doc_id``, ``item_id``, ``coverage`` (share of the item's windows found, at
+    result has ``doc_id``, ``item_id``, ``coverage`` (share of the item's words found, at
     least ``min_coverage``), ``first_word`` and ``reworded``: whether placeholders are filled
-    differently. Null and empty texts match nothing. Rows that share an id count as one text,
-    null being an id as well. An item shorter than a window is found only in texts that
-    consist of it.
+    differently. Null and empty texts match nothing. Of different texts that share an id, null
+    being an id as well, the one with the highest coverage counts. An item shorter than a long
+    window must be there as a whole, so one of a single word is in every text with that word.
     """
     items = stored(windows(benchmark.filter("text is not null"), "item_id"))
-    sizes = items.groupBy(F.col("id").alias("s_id")).agg(F.countDistinct("at").alias("n_windows"))
-    found = windows(docs, "doc_id", possible_hashes(items))
-    wanted = items.select(F.col("id").alias("item_id"), "window", F.col("at").alias("i_at"), F.col("slots").alias("i_slots"))
-    filled = F.filter(F.arrays_zip("i_slots", "slots"), lambda s: (s["i_slots"] != 0) | (s["slots"] != 0))
+    sizes = sorted(row[0] for row in items.select(F.size("slots")).distinct().collect())
+    found = windows(docs, "doc_id", sizes or [WINDOW], possible_hashes(items)).drop("n_words")
+    wanted = items.select(F.col("id").alias("item_id"), F.col("copy").alias("i_copy"), "n_words", "window",
+                          F.col("at").alias("i_at"), F.col("slots").alias("i_slots"))
+    end = F.col("i_at") + F.size("i_slots")
     diagonals = (
         found.join(wanted, "window")
-        .groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("i_at")).alias("diagonal"))
-        .agg(F.collect_set("i_at").alias("seen"), F.min("at").alias("first_word"),
-             F.array_distinct(F.flatten(F.collect_set(filled))).alias("filled"))
-    )
-    # Consistent: as many exchanges as there are different words on either side.
-    consistent = (F.size("filled") == F.size(F.array_distinct("filled.i_slots"))) & (
-        F.size("filled") == F.size(F.array_distinct("filled.slots")))
-    return (
-        diagonals.filter(consistent)
-        .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"),
-             F.min("first_word").alias("first_word"),
-             F.max(F.exists("filled", lambda s: s["i_slots"] != s["slots"])).alias("reworded"))
-        .join(sizes, F.col("item_id").eqNullSafe(F.col("s_id")))
-        .withColumn("coverage", F.col("seen") / F.col("n_windows"))
-        .filter(F.col("coverage") >= min_coverage)
-        .select("doc_id", "item_id", "coverage", "first_word", "reworded")
+        .groupBy(F.col("id").alias("doc_id"), "copy", "item_id", "i_copy", "n_words", (F.col("at") - F.col("i_at")).alias("diagonal"))
+        .agg(F.collect_set(F.struct("i_at", "i_slots", "slots")).alias("hits"), (F.max(end) - F.min("i_at")).alias("span"))
+        .filter(F.col("span") >= F.least(F.lit(WINDOW), "n_words")).drop("span")
     )
+    kept = ["doc_id", "copy", "item_id", "i_copy", "n_words"]
+
+    def judge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            judged = [shared_words(hits.as_py(), n) for hits, n in zip(part["hits"], part["n_words"].to_pylist())]
+            first = [places[0] + at if places else None for (places, _), at in zip(judged, part["diagonal"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*[part[name] for name in kept], pa.array([places for places, _ in judged], pa.list_(pa.int64())),
+                 pa.array(first, pa.int64()), pa.array([reworded for _, reworded in judged], pa.bool_())],
+                [*kept, "places", "first_word", "reworded"])
+
+    types = dict(diagonals.dtypes)
+    shared = diagonals.mapInArrow(judge, ", ".join(f"{name} {types[name]}" for name in kept)
+                                  + ", places array<long>, first_word long, reworded boolean")
+    texts = shared.filter(F.size("places") > 0).groupBy(*kept).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"),
+        F.min("first_word").alias("first_word"), F.max("reworded").alias("reworded"))
+    coverage = (F.col("n_found") / F.col("n_words")).alias("coverage")
+    best = F.max(F.struct(coverage, (-F.col("first_word")).alias("before"), (~F.col("reworded")).alias("same"))).alias("best")
+    return texts.groupBy("doc_id", "item_id").agg(best).filter(F.col("best.coverage") >= min_coverage).select(
+        "doc_id", "item_id", "best.coverage", (-F.col("best.before")).alias("first_word"), (~F.col("best.same")).alias("reworded"))

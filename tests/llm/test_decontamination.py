@@ -24,9 +24,17 @@ def test_copies_and_new_parameters(make_docs, spark, odd_rows):
     assert got[20, 1].first_word == 50
 
 
-def test_short_items_match_whole_texts_only(make_docs, spark):
-    got = found(make_docs, spark, [(1, "what is love"), (2, "so what is love then"), (1, "what is love")], [(7, "What is love?")])
-    assert set(got) == {(1, 7)}
+def test_short_items_are_found_as_a_whole(make_docs, spark):
+    docs = [(1, "what is love"), (2, "so what is love then"), (1, "what is love"), (3, "what is it to love")]
+    assert set(found(make_docs, spark, docs, [(7, "What is love?")])) == {(1, 7), (2, 7)}
+
+
+def test_an_edited_word_does_not_hide_an_item(make_docs, spark):
+    item = prose(5, 15)
+    edited = [" ".join([*item.split()[:i], "edited", *item.split()[i + 1:]]) for i in range(15)]
+    docs = [(i, f"{prose(50 + i, 30)} {text} {prose(80 + i, 30)}") for i, text in enumerate(edited)]
+    docs.append((90, f"{prose(6, 30)} {' '.join(item.split()[4:11])} {prose(7, 30)}"))
+    assert set(found(make_docs, spark, docs, [(1, item)])) == {(i, 1) for i in range(15)}
 
 
 def test_empty_tables(make_docs, spark):
