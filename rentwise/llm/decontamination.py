@@ -2,7 +2,7 @@
 
 Texts are reduced to templates: numbers, units and names become typed placeholders. Windows
 of template words are joined with those of the benchmark items by hash. Along one diagonal
-(an item's place in a document) the words that fill the placeholders must be exchanged
+(an item's place in a document) only windows count whose placeholders are exchanged
 consistently: the same word of the item always for the same word of the document. So an item
 is found again with new parameters, while a chance likeness is not. Short windows find what
 is left between edited words, long ones also passages full of numbers.
@@ -11,6 +11,7 @@ is left between edited words, long ones also passages full of numbers.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -159,14 +160,20 @@ def shared_words(hits: list[dict], n_words: int) -> tuple[list[int], bool]:
     """Places of the item's words that ``hits`` on one diagonal cover, and whether any is exchanged.
 
     A hit has ``i_at``, the place of a window in the item, and what fills its placeholders in
-    the item (``i_slots``) and in the document (``slots``). There are no places if
-    placeholders are not exchanged consistently or too few words are shared.
+    the item (``i_slots``) and in the document (``slots``). Each word of the item has its
+    commonest exchange, if tied the unchanged or else the first one; hits that contradict it
+    don't count. Different words may become the same. There are no places if too few words
+    are shared.
     """
-    exchanged = {(old, new) for hit in hits for old, new in zip(hit["i_slots"], hit["slots"]) if old and new}
-    if not len(exchanged) == len({old for old, _ in exchanged}) == len({new for _, new in exchanged}):
-        return [], False
+    exchanged = {hit["i_at"] + i: pair for hit in hits for i, pair in enumerate(zip(hit["i_slots"], hit["slots"])) if all(pair)}
+    usual: dict[int, int] = {}
+    # Counter keeps pairs in the order of their first place, and sorting is stable.
+    ranked = Counter(exchanged[at] for at in sorted(exchanged)).items()
+    for (old, new), _ in sorted(ranked, key=lambda item: (-item[1], item[0][0] != item[0][1])):
+        usual.setdefault(old, new)
+    hits = [hit for hit in hits if all(usual[old] == new for old, new in zip(hit["i_slots"], hit["slots"]) if old and new)]
     covered = {hit["i_at"] + i: old for hit in hits for i, old in enumerate(hit["i_slots"])}
-    reworded = any(old != new for old, new in exchanged)
+    reworded = any(old != new for hit in hits for old, new in zip(hit["i_slots"], hit["slots"]) if old and new)
     if len(covered) < min(WINDOW, n_words):
         return [], False
     if reworded and n_words < WINDOW and sum(not old for old in covered.values()) < MIN_LITERAL:
