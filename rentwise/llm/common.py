@@ -39,13 +39,22 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with all columns, less the rows whose doc_id is in the one column of ``ids``.
+#: Column with the key of a row, which tells even equal rows and those without an id apart.
+ROW_KEY = "_row_key"
 
-    Null is an id like any other; rows that share an id go together.
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW_KEY`` per row, unless they have one.
+
+    The table is written with its keys, as they would change if they were worked out again.
     """
-    gone = small_side(ids.toDF("_gone").distinct())
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    return docs if ROW_KEY in docs.columns else written(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` with all columns, less the rows whose ``ROW_KEY`` is in the one column of ``keys``."""
+    gone = small_side(keys.toDF("_gone").distinct())
+    return docs.join(gone, F.col(ROW_KEY) == F.col("_gone"), "left_anti")
 
 
 def with_running_total(df: DataFrame, groups: list[str], order: list[str], value: str,
