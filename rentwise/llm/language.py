@@ -1,7 +1,7 @@
 """The language of texts, from several kinds of evidence joined by Bayes' rule.
 
-* The text itself: naive Bayes over byte trigrams, trained on a bounded sample of rows whose
-  language is declared, and weakened for long texts, whose trigrams are not independent.
+* The text itself: naive Bayes over byte trigrams, trained on a bounded sample of the rows
+  that declare each language, and weakened for long texts, whose trigrams are not independent.
 * The language that the source declares, such as the ``lang`` attribute of a page, by how
   often texts of each language carry that declaration.
 * The address: what the other texts of the host are written in, smoothed by the hosts with
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from rentwise.llm.common import small_side, stored
 
-#: About how many labelled rows train the text model.
+#: About how many labelled rows train the text model, and how many of each language at least.
 SAMPLE_ROWS = 4000
+MIN_SAMPLE = 200
 #: Trigrams that count in full; longer texts weigh as much as this many.
 FULL_WEIGHT = 200
 #: Rows that a broader group counts for when it smooths a narrower one.
@@ -49,14 +50,19 @@ _LETTERS = bytes(b if 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(25
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities per trigram bin from rows with ``text`` and ``declared``.
 
-    Rows are drawn by a hash of their text, about ``sample_rows`` of them whatever the size of
-    the table, and never more than twice that. The last column is that of random bytes.
+    Every declared language is learned, however rare it is. Its different texts are drawn by
+    their hash, at least one and about as many as an equal part of ``sample_rows`` or
+    ``MIN_SAMPLE``, whatever the size of the table. The last column is that of random bytes.
     """
-    rows = labelled.filter("declared is not null and length(text) > 0")
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    places = 1 << 30
+    rows = labelled.filter("declared is not null and length(text) > 0").select(
+        "declared", "text", F.pmod(F.xxhash64("text"), F.lit(places)).alias("place"))
+    sizes = stored(rows.groupBy(F.col("declared").alias("of")).agg(F.count("*").alias("n_rows"), F.min("place").alias("first")))
+    wanted = max(MIN_SAMPLE, sample_rows // max(1, sizes.count()))
+    limits = sizes.select("of", F.greatest("first", (wanted / F.col("n_rows") * places).cast("long")).alias("last"))
+    drawn = rows.join(F.broadcast(limits), (F.col("declared") == F.col("of")) & (F.col("place") <= F.col("last")))
     counts: dict[str, np.ndarray] = {}
-    for row in drawn.select("declared", "text").limit(2 * sample_rows).toLocalIterator():
+    for row in drawn.select("declared", "text").distinct().toLocalIterator():
         total = counts.setdefault(row.declared, np.zeros(_BINS))
         for bins in _trigrams(row.text):
             total += np.bincount(bins, minlength=_BINS)
@@ -110,8 +116,8 @@ def identify(records: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``id``, ``language``, ``confidence`` and ``kept`` for every row of ``records``.
 
     ``records`` has ``id``, ``text``, ``declared`` (a language code) and ``host``; all may be
-    null, and null declarations and hosts are groups of their own. Languages are those
-    declared in the training sample. Texts without letters are ``und`` with confidence 0.
+    null, and null declarations and hosts are groups of their own. Languages are all those
+    declared in the table. Texts without letters are ``und`` with confidence 0.
     Rows are ``kept`` if a language is found with at least ``MIN_CONFIDENCE``. Repeated rows
     are judged alike. Without any labelled row every text is ``und``.
     """
