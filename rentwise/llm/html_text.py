@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -53,20 +54,45 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str]]:
     """Text of ``page`` in order as (path, silent, linked, text).
 
     ``path`` names the open containers, ``silent`` is set inside boilerplate, ``linked``
-    inside links. Block borders come as a blank. Missing end tags are made up for.
+    inside links. Block borders come as a blank. Missing end tags are made up for. A form or
+    an element marked as boilerplate isn't silent if it is a wrapper: if it holds most of the
+    running text of the articles and main parts, or of the page if it has none.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    parsed = list(_parsed(page))
+    doubtful = {element for _, _, within, _, _, _ in parsed for element in within}
+    if doubtful:
+        running = [(within, core, len("".join(text.split()))) for _, silent, within, core, linked, text in parsed
+                   if not silent and not linked]
+        if any(core and size for _, core, size in running):
+            running = [piece for piece in running if piece[1]]
+        inside = Counter()
+        for within, _, size in running:
+            for element in within:
+                inside[element] += size
+        whole = sum(size for _, _, size in running)
+        doubtful = {element for element in doubtful if 2 * inside[element] <= whole}
+    for path, silent, within, _, linked, text in parsed:
+        yield path, silent or not doubtful.isdisjoint(within), linked, text
+
+
+def _parsed(page: str) -> Iterator[tuple[str, bool, tuple[int, ...], bool, bool, str]]:
+    """Text of ``page`` as (path, silent, within, core, linked, text).
+
+    ``within`` numbers the forms and marked elements around the text, ``core`` is set inside
+    article and main elements without such a mark.
+    """
+    stack: list[tuple[str, str, bool, tuple[int, ...], bool]] = [("", "", False, (), False)]
     linked, at = False, 0
     for token in _TOKEN.finditer(page):
-        _, path, silent = stack[-1]
+        _, path, silent, within, core = stack[-1]
         if token.start() > at:
-            yield path, silent, linked, entities.unescape(page[at:token.start()])
+            yield path, silent, within, core, linked, entities.unescape(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
         if tag == "a":
             linked = not token["close"]
         if tag and tag not in INLINE:
-            yield path, silent, linked, " "
+            yield path, silent, within, core, linked, " "
         if tag not in CONTAINERS and tag not in SILENT:
             continue
         if token["close"]:
@@ -76,9 +102,13 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             continue
         marks = re.findall("[a-z]+", " ".join(_MARKS.findall(token["attributes"])).lower())
         name = ".".join([tag, *marks[:2]])
-        stack.append((tag, f"{path}/{name}", silent or tag in SILENT or (tag != "body" and not BOILERPLATE.isdisjoint(marks))))
+        marked = tag != "body" and not BOILERPLATE.isdisjoint(marks)
+        if marked or tag == "form":
+            within = (*within, token.start())
+        core = (core or tag in ("article", "main")) and not marked
+        stack.append((tag, f"{path}/{name}", silent or (tag in SILENT and tag != "form"), within, core))
     if at < len(page):
-        yield stack[-1][1], stack[-1][2], linked, entities.unescape(page[at:])
+        yield *stack[-1][1:], linked, entities.unescape(page[at:])
 
 
 def main_text(page: str | None, slot: str | None) -> str:

@@ -15,6 +15,9 @@ from .conftest import prose
     ("<article><h1>T</h1><p>x<script>'</p>'</script>y<!-- no --></p></article><footer>z</footer>", "T xy"),
     ("<body><nav>menu</nav><main><form>find</form>text<div class='reader-comments'>wow</div></main>", "text"),
     ("<article>1 < 2 <i title='>'>yes</i>", "1 < 2 yes"),
+    ("<div class='content has-sidebar'><article>text</article><div class=sidebar>more</div></div>", "text"),
+    ("<body><form><div>all of the text</div><div class=share>send</div></form>", "all of the text"),
+    ("<article>text</article><div class=comments>a lot more to say</div>", "text"),
     ("<article>one</article><aside>ad</aside><article>two", "one two"),
 ])
 def test_single_pages(page, text):
