@@ -1,11 +1,9 @@
 """Main text of web pages, found through the template that pages of a host share.
 
-Elements of a page template occur in step: on every page of the host the same number of
-times. So each host's elements are grouped into classes with equal occurrence vectors (kept
-as one hash per element, so the host's pages never meet in one task). Classes whose elements
-stand once on most pages are the template; as an element's path contains those around it,
-they nest by their paths. What lies between them are slots. The slot with the most running
-text that changes from page to page holds the articles, and its text is extracted.
+Elements that stand once on most pages of a host are its template; as an element's path
+contains those around it, they nest by their paths. What lies between them are slots. The slot
+with the most running text that changes from page to page holds the articles. It is extracted
+with the changing text around it, such as titles and introductions in elements of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -27,6 +25,8 @@ MIN_SHARE = 0.5
 MIN_PAGES = 3
 #: Up to this many hosts, their slots are sent to every task instead of shuffling the pages.
 BROADCAST_HOSTS = 200_000
+#: Elements elsewhere on the page belong to the article if they have this share of its slot's words.
+MIN_SIDE_SHARE = 0.1
 
 #: Elements that structure a page, those without running text, and those within a line.
 CONTAINERS = frozenset("body main article section div nav header footer aside form table td ul ol dl dialog".split())
@@ -111,10 +111,14 @@ def _parsed(page: str) -> Iterator[tuple[str, bool, tuple[int, ...], bool, bool,
         yield *stack[-1][1:], linked, entities.unescape(page[at:])
 
 
-def main_text(page: str | None, slot: str | None) -> str:
-    """The text in the slot of ``page``, or in its article, main part or body if it has no such slot."""
+def main_text(page: str | None, slot: str | None, beside: Collection[str] = ()) -> str:
+    """The text in the slot of ``page``, with that directly in the elements ``beside`` it.
+
+    A page without text in the slot is read by its article, main part or body.
+    """
     spoken = [(f"{path}/", text) for path, silent, _, text in pieces(page or "") if not silent]
-    areas = (lambda path: slot and path.startswith(f"{slot}/"), lambda path: "/article" in path,
+    filled = slot and any(path.startswith(f"{slot}/") and text.strip() for path, text in spoken)
+    areas = (lambda path: filled and (path.startswith(f"{slot}/") or path[:-1] in beside), lambda path: "/article" in path,
              lambda path: "/main" in path, lambda path: True)
     texts = (" ".join("".join(text for path, text in spoken if inside(path)).split()) for inside in areas)
     return next(filter(None, texts), "")
@@ -157,16 +161,13 @@ def article_slots(counts: DataFrame) -> DataFrame:
     elements = stored(counts.groupBy("host", "path").agg(
         F.count("*").alias("n_pages"),
         F.count(F.when(F.col("times") == 1, 1)).alias("n_once"),
-        F.expr("bit_xor(xxhash64(page, times))").alias("vector"),
         F.sum("words").alias("words"),
         F.approx_count_distinct("content").alias("contents"),
     ))
     hosts = elements.filter("path = ''").select("host", F.col("n_pages").alias("host_pages"))
-    on_most = elements.join(hosts, "host").filter(
-        (F.col("host_pages") >= MIN_PAGES) & (F.col("n_once") >= MIN_SHARE * F.col("host_pages")))
-    # Elements that always occur together; a class is placed by the outermost of them.
-    classes = on_most.groupBy("host", "vector").agg(F.collect_set("path").alias("members"))
-    template = classes.select("host", F.explode("members").alias("slot"))
+    template = elements.join(hosts, "host").filter(
+        (F.col("host_pages") >= MIN_PAGES) & (F.col("n_once") >= MIN_SHARE * F.col("host_pages"))
+    ).select("host", F.col("path").alias("slot"))
     steps = F.split("path", "/")
     around = elements.filter("words > 0 and path <> ''").withColumn(
         "slot", F.explode(F.transform(F.sequence(F.lit(2), F.size(steps)),
@@ -183,6 +184,27 @@ def article_slots(counts: DataFrame) -> DataFrame:
     return best.select("host", F.when(whole != "", whole).otherwise(F.col("slot")).alias("slot"))
 
 
+def texts_beside(counts: DataFrame, slots: DataFrame) -> DataFrame:
+    """``host``, ``slot`` and ``beside``: paths of the other elements whose text belongs to the articles.
+
+    Their text changes from page to page, and they are around the slot, or share an element
+    below the body with it, or hold much text. An article or main element is complete.
+    """
+    elements = counts.groupBy("host", "path").agg(
+        F.count("*").alias("n_pages"), F.sum("words").alias("words"), F.approx_count_distinct("content").alias("contents"))
+    joined = elements.join(slots, "host").withColumn("inside", F.expr("startswith(concat(path, '/'), concat(slot, '/'))"))
+    sized = slots.join(joined.filter("inside").groupBy("host").agg(F.sum("words").alias("slot_words")), "host")
+    around = F.regexp_extract("slot", "^(.*)/[^/]*$", 1)
+    near = F.expr("startswith(slot, concat(path, '/'))") | (
+        (F.size(F.split(around, "/")) > 2) & F.startswith(F.concat("path", F.lit("/")), F.concat(around, F.lit("/"))))
+    beside = joined.join(sized.select("host", "slot_words"), "host").filter(
+        ~F.col("inside") & ~F.col("slot").rlike("/(article|main)") & (F.col("words") > 0)
+        & ((F.col("contents") > 1) | (F.col("n_pages") == 1))
+        & (near | (F.col("words") >= MIN_SIDE_SHARE * F.col("slot_words")))
+    ).groupBy("host").agg(F.collect_list("path").alias("beside"))
+    return slots.join(beside, "host", "left")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` (the main text, empty if none) of every page.
 
@@ -192,15 +214,17 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     their host's, are read by their article, main or body element. Repeated rows stay.
     """
     hosted = pages.select("page_id", "url", "html", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host"))
-    slots = stored(article_slots(element_counts(hosted)))
+    counts = stored(element_counts(hosted))
+    slots = stored(texts_beside(counts, stored(article_slots(counts))))
     small = slots.count() <= BROADCAST_HOSTS
     joined = hosted.join(F.broadcast(slots) if small else slots, "host", "left")
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            texts = [main_text(page.as_py(), slot) for page, slot in zip(part["html"], part["slot"].to_pylist())]
+            texts = [main_text(page.as_py(), slot, beside or ()) for page, slot, beside in zip(
+                part["html"], part["slot"].to_pylist(), part["beside"].to_pylist())]
             yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return joined.select("page_id", "url", "html", "slot").mapInArrow(scan, f"page_id {id_type}, url string, text string")
+    return joined.select("page_id", "url", "html", "slot", "beside").mapInArrow(scan, f"page_id {id_type}, url string, text string")

@@ -38,6 +38,15 @@ def test_articles_are_found_by_what_pages_share(spark):
     assert got == dict(enumerate(bodies))
 
 
+def test_titles_and_introductions_belong_to_the_article(spark):
+    parts = [(f"Title {prose(i, 2)}", prose(100 + i, 8), prose(200 + i, 60)) for i in range(6)]
+    rows = [(i, f"http://blog.example/{i}", f"<body><div class=top>Welcome to all readers</div><div id=content><h1>{title}</h1>"
+             f"<div class=intro>{intro}</div><div class=text>{text}</div><div class=rules>Be kind to others</div></div>")
+            for i, (title, intro, text) in enumerate(parts)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: " ".join(p) for i, p in enumerate(parts)}
+
+
 def test_slots_per_host(spark):
     rows = [(*site("a.example", i, prose(i, 40)),) for i in range(5)] + [(*site("b.example", 1, "x"),)]
     pages = spark.createDataFrame(rows, "url string, html string").selectExpr("split(url, '/')[2] as host", "html")
