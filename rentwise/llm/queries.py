@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm import decontamination, html_text, language, language_model, licenses, lines, mixing, quality, sharding, simhash
+from rentwise.llm import (decontamination, html_text, language, language_model, licenses, lines, mixing, quality,
+                          set_similarity, sharding, simhash)
 from rentwise.llm.common import read_table
 
 
@@ -56,6 +57,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that share four fifths of their four-word shingles with others, in groups."""
+    return set_similarity.similar_documents(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model trained on nine tenths of them.
 
