@@ -17,8 +17,9 @@ whose number grows only with the variety of floor plans:
    other-property listings are reached; levels beyond it can never reach the top ten.
    When fewer than ten other-property listings lie in the band, same-property listings
    fill up the same way.
-3. Only listings of the surviving levels are joined back to the unit lines, so each unit
-   line meets at most ten listings plus those tied with the tenth on area.
+3. Only listings of the surviving levels are joined back to the unit lines. Where more tie
+   on area than places remain, running counts over price levels give the prices nearest the
+   line's rent, and of each price at most twenty listings are needed.
 
 The final ranking runs per unit key over these candidates, and the comp-set statistics are
 window aggregates over the same partitioning, so no further shuffle is needed. The result
@@ -33,6 +34,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentwise.sources.shared import stored
+
 TOP_K = 10
 AREA_BAND = 0.15
 SCORE_OTHER_PROPERTY = 100
@@ -191,11 +194,11 @@ def candidate_levels(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) ->
     return decided.filter(keep).select(*columns).unionByName(wide.filter(keep).select(*columns))
 
 
-def _ranked_listings(comps: DataFrame) -> DataFrame:
-    """Listings numbered within their ring (bed, bath, area), by price and in tie order."""
-    ring = Window.partitionBy("c_bed", "c_bath", "comp_sqft")
-    by_price = ring.orderBy("comp_price", "comp_id", "comp_property", "is_available")
-    ties = ring.orderBy("comp_id", "comp_property", "comp_price", "is_available")
+RING = ["c_bed", "c_bath", "comp_sqft"]
+
+
+def _ring_listings(comps: DataFrame) -> DataFrame:
+    """Listings with the names they have in the mart; a ring holds those of equal bed, bath and area."""
     return comps.select(
         F.col("comp_id"),
         F.col("property").alias("comp_property"),
@@ -204,62 +207,57 @@ def _ranked_listings(comps: DataFrame) -> DataFrame:
         F.col("sqft").alias("comp_sqft"),
         F.col("comp_price"),
         F.col("is_available"),
-    ).withColumns({
-        "price_rank": F.row_number().over(by_price), "tie_rank": F.row_number().over(ties),
-    })
+    )
 
 
-def _price_windows(queries: DataFrame, ranked: DataFrame) -> DataFrame:
+def _first_of_each(listings: DataFrame, group: list[str], top_k: int) -> DataFrame:
+    """The listings of each ``group`` that can be among the first ``top_k`` of other properties.
+
+    In tie order, a property has no use for more than its first ``top_k`` listings, and a unit
+    passes over those of its own property only; so ``top_k`` of them may precede the last one
+    needed. Both limits are applied before the shuffle too, so a crowded group isn't gathered.
+    """
+    ties = [c for c in ("comp_id", "comp_property", "comp_price", "is_available") if c not in group]
+    in_property = F.row_number().over(Window.partitionBy(*group, "comp_property").orderBy(*ties))
+    first = listings.withColumn("place", in_property).filter(F.col("place") <= top_k).drop("place")
+    overall = F.row_number().over(Window.partitionBy(*group).orderBy(*ties))
+    return first.withColumn("place", overall).filter(F.col("place") <= 2 * top_k).drop("place")
+
+
+def _last_before(levels: DataFrame, queries: DataFrame, order: str, value: str) -> DataFrame:
+    """``queries`` with ``value`` of the last level of their ring before them in ``order``, else 0."""
+    before = Window.partitionBy(*RING).orderBy(order, "is_level").rowsBetween(Window.unboundedPreceding, -1)
+    merged = levels.select(*RING, order, value, F.lit(1).alias("is_level")).unionByName(
+        queries.withColumn("is_level", F.lit(0)), allowMissingColumns=True)
+    return merged.withColumn(value, F.coalesce(F.max(value).over(before), F.lit(0))).filter("is_level = 0").drop("is_level")
+
+
+def _price_windows(queries: DataFrame, listings: DataFrame, top_k: int) -> DataFrame:
     """Listings of each query's ring within its price window.
 
     A query ``(c_bed, c_bath, comp_sqft, rent, k)`` asks for the ``k`` listings of the ring
-    whose prices lie nearest the rent. With ``pos`` listings priced below the rent, those
-    lie between the ranks ``pos - k + 1`` and ``pos + k``; widening the window to whole
-    price levels at both ends keeps every listing tied with its edges. Any listing outside
-    has ``k`` listings strictly nearer the rent, so it can never be among the ``k`` nearest.
+    whose prices lie nearest the rent. With ``below`` listings priced below the rent, those
+    lie between the places ``below - k + 1`` and ``below + k`` in price order, and the window
+    takes the whole price levels of both ends, so that it holds every listing tied with
+    them. Any listing outside has ``k`` listings strictly nearer the rent.
+
+    Places are found on price levels with their running counts. The listings themselves are
+    only grouped by level, so a ring with very many of them is spread over many tasks.
     """
-    ring = ["c_bed", "c_bath", "comp_sqft"]
-    levels = ranked.groupBy(*ring, "comp_price").agg(
-        F.min("price_rank").alias("first_rank"), F.max("price_rank").alias("last_rank")
-    )
-    sizes = levels.groupBy(*ring).agg(F.max("last_rank").alias("ring_size"))
-    # Listings priced below each rent: the last level before it in price order.
-    merged = levels.select(
-        *ring, F.col("comp_price").alias("price"), F.lit(1).alias("kind"), "last_rank",
-        F.lit(None).cast("double").alias("rent"), F.lit(None).cast("bigint").alias("k"),
-    ).unionByName(
-        queries.select(
-            *ring, F.col("rent").alias("price"), F.lit(0).alias("kind"),
-            F.lit(None).cast("int").alias("last_rank"), "rent", "k",
-        )
-    )
-    before = Window.partitionBy(*ring).orderBy("price", "kind").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    positioned = (
-        merged.withColumn("below", F.coalesce(F.max("last_rank").over(before), F.lit(0)))
-        .filter(F.col("kind") == 0)
-        .join(sizes, ring)
-        .select(
-            *ring, "rent", "k",
-            F.greatest(F.col("below") - F.col("k") + 1, F.lit(1)).alias("lo_rank"),
-            F.least(F.col("below") + F.col("k"), F.col("ring_size")).alias("hi_rank"),
-        )
-    )
-    edge = ranked.select(*ring, "price_rank", "comp_price")
-    lo = edge.withColumnRenamed("price_rank", "lo_rank").withColumnRenamed("comp_price", "lo_price")
-    hi = edge.withColumnRenamed("price_rank", "hi_rank").withColumnRenamed("comp_price", "hi_price")
-    lo_level = levels.select(*ring, F.col("comp_price").alias("lo_price"), "first_rank")
-    hi_level = levels.select(*ring, F.col("comp_price").alias("hi_price"), "last_rank")
-    spans = (
-        positioned.join(lo, ring + ["lo_rank"])
-        .join(hi, ring + ["hi_rank"])
-        .join(lo_level, ring + ["lo_price"])
-        .join(hi_level, ring + ["hi_price"])
-        .select(*ring, "rent", "k",
-                F.explode(F.sequence("first_rank", "last_rank")).alias("price_rank"))
-    )
-    return spans.join(ranked, ring + ["price_rank"])
+    in_order = Window.partitionBy(*RING).orderBy("comp_price")
+    levels = listings.groupBy(*RING, "comp_price").agg(F.count(F.lit(1)).alias("n")).select(
+        *RING, "comp_price", F.row_number().over(in_order).alias("level"),
+        F.sum("n").over(in_order).alias("up_to"))
+    sizes = levels.groupBy(*RING).agg(F.max("up_to").alias("ring_size"))
+    priced = _last_before(levels, queries.withColumn("comp_price", F.col("rent")), "comp_price", "up_to")
+    ends = F.array(F.greatest(F.col("up_to") - F.col("k") + 1, F.lit(1)), F.least(F.col("up_to") + F.col("k"), F.col("ring_size")))
+    places = priced.join(sizes, RING).select(*RING, "rent", "k", F.explode(ends).alias("up_to"))
+    # The level that holds a place comes after the last one that ends before it.
+    spans = _last_before(levels, places, "up_to", "level").groupBy(*RING, "rent", "k").agg(
+        (F.min("level") + 1).alias("first"), (F.max("level") + 1).alias("last"))
+    wanted = spans.select(*RING, "rent", "k", F.explode(F.sequence("first", "last")).alias("level"))
+    nearest = _first_of_each(listings, [*RING, "comp_price"], top_k)
+    return wanted.join(levels.drop("up_to"), [*RING, "level"]).drop("level").join(nearest, [*RING, "comp_price"])
 
 
 def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> DataFrame:
@@ -271,9 +269,9 @@ def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> D
     the listings nearest that rent are taken (``_price_windows``); lines without a positive
     rent have no price gap and take the first listings in tie order.
     """
-    levels = candidate_levels(units, comps, top_k)
-    ranked = _ranked_listings(comps)
-    profile = ["p_property", "p_bed", "p_bath", "p_sqft"]
+    # A few rows per floor plan that take a search to find and are used three times below.
+    levels = stored(candidate_levels(units, comps, top_k))
+    listings = _ring_listings(comps)
     lines = units.select(
         "unit_id",
         F.col("property").alias("our_property"),
@@ -287,51 +285,40 @@ def candidate_pairs(units: DataFrame, comps: DataFrame, top_k: int = TOP_K) -> D
         & (F.col("bath") == F.col("p_bath"))
         & (F.col("our_sqft") == F.col("p_sqft"))
     )
+    in_ring = (
+        (F.col("c_bed") == F.col("p_bed"))
+        & (F.col("c_bath") == F.col("p_bath"))
+        & (F.col("comp_sqft") == F.col("l_sqft"))
+    )
     boundary = F.col("keep_other") & (F.col("other_before") + F.col("area_other") > top_k)
-    priced_line = F.col("advertised_rent") > 0
-    # Whole areas: inner other-property areas and same-property fill-up; at the boundary area,
-    # the first listings for lines without a usable rent.
-    places = F.lit(top_k) - F.col("other_before") + F.col("area_same")
+    priced_line = F.coalesce(F.col("advertised_rent") > 0, F.lit(False))
+    same_property = F.col("comp_property") == F.col("our_property")
+    columns = [*lines.columns, "comp_id", "comp_property", "comp_sqft", "comp_price", "is_available"]
+    # Whole areas: inner other-property areas and same-property fill-up.
     whole_areas = levels.select(
-        *profile, "l_sqft",
+        *PROFILE, "l_sqft",
         (F.col("keep_other") & ~boundary).alias("take_other"),
         F.col("keep_same").alias("take_same"),
-        F.when(boundary, places).otherwise(0).alias("first"),
-    )
-    same_property = F.col("comp_property") == F.col("our_property")
-    listing_cols = ["comp_id", "comp_property", "comp_sqft", "comp_price", "is_available"]
-    whole = (
-        lines.join(whole_areas, on_profile)
-        .join(
-            ranked,
-            (F.col("c_bed") == F.col("p_bed"))
-            & (F.col("c_bath") == F.col("p_bath"))
-            & (F.col("comp_sqft") == F.col("l_sqft")),
-        )
-        .filter(
-            (F.col("take_other") & ~same_property)
-            | (F.col("take_same") & same_property)
-            | ((F.col("tie_rank") <= F.col("first")) & ~F.coalesce(priced_line, F.lit(False))
-               & ~same_property)
-        )
-    )
-    # Boundary areas of lines with a rent: the k listings nearest the rent, where k counts
-    # the places left plus the area's own-property listings (which cannot take a place).
+    ).filter("take_other OR take_same")
+    whole = lines.join(whole_areas, on_profile).join(listings, in_ring).filter(
+        (F.col("take_other") & ~same_property) | (F.col("take_same") & same_property))
+    # Boundary areas: the first listings for lines without a usable rent.
     needs = levels.filter(boundary).select(
-        *profile, "l_sqft", places.alias("k"))
+        *PROFILE, "l_sqft",
+        # The places left plus the area's own-property listings (which cannot take a place).
+        (F.lit(top_k) - F.col("other_before") + F.col("area_same")).alias("k"))
+    unpriced = lines.filter(~priced_line).join(needs, on_profile).join(
+        _first_of_each(listings, RING, top_k), in_ring).filter(~same_property)
+    # For lines with a rent, the k listings nearest the rent.
     line_queries = lines.filter(priced_line).join(needs, on_profile).select(
         *lines.columns,
         F.col("p_bed").alias("c_bed"), F.col("p_bath").alias("c_bath"),
         F.col("l_sqft").alias("comp_sqft"), F.col("advertised_rent").alias("rent"), "k",
     )
-    ring = ["c_bed", "c_bath", "comp_sqft", "rent", "k"]
-    windows = _price_windows(line_queries.select(*ring).distinct(), ranked)
-    nearest = (
-        line_queries.join(windows.drop("price_rank", "tie_rank"), ring)
-        .filter(~same_property)
-    )
-    columns = lines.columns + listing_cols
-    return whole.select(*columns).unionByName(nearest.select(*columns))
+    query = [*RING, "rent", "k"]
+    windows = _price_windows(line_queries.select(*query).distinct(), listings, top_k)
+    nearest = line_queries.join(windows, query).filter(~same_property)
+    return whole.select(*columns).unionByName(unpriced.select(*columns)).unionByName(nearest.select(*columns))
 
 
 def score_pairs(pairs: DataFrame) -> DataFrame:

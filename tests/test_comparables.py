@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
@@ -124,3 +125,22 @@ def test_single_key_views_equal_full_mart(spark, sf_small):
     assert {r["median_comp_price"] for r in priced.collect()} <= {
         r["median_comp_price"] for r in summary.collect()
     }
+
+
+def test_crowded_area_and_price(spark):
+    # Made-up listings: one floor plan holds them all, a third at one price, many of them our own.
+    rng = random.Random(9)
+    units = spark.createDataFrame(
+        [(str(i), rng.choice(["Alpha", "Beta"]), 1, 1.0, 700, rng.choice([1500.0, 1503.0, 1600.0, 900.0, 0.0, None]), 1.0, "VACANT", True)
+         for i in range(40)], UNITS)
+    listings = [(f"{name}_{i}", name, 1, 1, 700.0, 1500.0 if i % 3 == 0 else float(rng.randint(1400, 1650)), i % 2 == 0)
+                for i in range(400) for name in (rng.choice(["Alpha", "Delta", "Epsilon"]),)]
+    comps = spark.createDataFrame(listings + listings[:30], COMPS)
+    rows_equal(spark_rows(_pruned(units, comps), cmp.MART_COLUMNS), spark_rows(_brute(units, comps), cmp.MART_COLUMNS))
+
+
+def test_no_task_sorts_a_whole_ring(spark):
+    # Every window over listings is keyed by price as well, or limited before its shuffle.
+    plan = cmp._first_of_each(spark.createDataFrame([], COMPS).withColumnRenamed("property", "comp_property"), ["sqft"], 10)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert text.count("WindowGroupLimit") >= 2 and "Partial" in text
