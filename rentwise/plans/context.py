@@ -4,6 +4,10 @@ Queries build on each other (snapshot on staged units, market answers on the com
 mart, pricing on the mart's comp-set summary). ``Inputs`` hands out those DataFrames
 without running anything: every attribute is a lazily built plan, and Catalyst prunes
 the columns and pushes the filters of whatever query finally runs.
+
+Snapshot and comparables mart are read from the tables that the nightly job last published,
+if these were made from the very same source files with the same settings. Otherwise they
+are built from the sources. Both give the same rows.
 """
 
 from __future__ import annotations
@@ -15,7 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentwise import params
 from rentwise.operators import comparables, snapshot, staging
-from rentwise.sources import catalog, tables
+from rentwise.sources import catalog, clustered, publish, tables
+
+#: The nightly job and the tables that it publishes.
+NIGHTLY_JOB = "nightly"
+MART_TABLE = "unit_competitor_pairs"
+SNAPSHOT_TABLE = "unit_snapshot"
+FIGURES_TABLE = "property_figures"
+PAGES_TABLE = "unit_pages"
 
 
 class Inputs:
@@ -47,12 +58,36 @@ class Inputs:
         return staging.stage_comps(self.competition)
 
     @cached_property
-    def snapshot(self) -> DataFrame:
+    def made_for(self) -> str:
+        """Names the state of the sources and the settings that published tables are made for."""
+        state = tables.source_state(self.spark, self.data_dir, ["rent_roll", "competition"])
+        return f"{self.as_of}|{self.run_ts.isoformat()}|{state}"
+
+    def published(self, table: str) -> DataFrame | None:
+        """``table`` of the nightly job, if it was made for these sources and settings."""
+        try:
+            folder = f"{params.job_dir(self.spark, self.data_dir, NIGHTLY_JOB)}/{table}"
+        except ValueError:  # the session has no folder for published tables
+            return None
+        if publish.current_commit(self.spark, folder) is None:
+            return None
+        return clustered.read_made_for(self.spark, folder, self.made_for)
+
+    def build_snapshot(self) -> DataFrame:
         return snapshot.unit_snapshot(self.units, self.run_ts)
 
+    def build_mart(self) -> DataFrame:
+        return comparables.unit_competitor_pairs(self.units, self.comps, self.run_ts)
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        found = self.published(SNAPSHOT_TABLE)
+        return self.build_snapshot() if found is None else found
+
     @cached_property
     def mart(self) -> DataFrame:
-        return comparables.unit_competitor_pairs(self.units, self.comps, self.run_ts)
+        found = self.published(MART_TABLE)
+        return self.build_mart() if found is None else found
 
     @cached_property
     def comp_summary(self) -> DataFrame:
@@ -70,6 +105,10 @@ class NamedInputs(Inputs):
         super().__init__(spark, "", as_of, run_ts)
         self.names = {"rent_roll": rent_roll, "competition": competition}
         self.mart_name = mart
+        self.made_for = f"{self.as_of}|{self.run_ts.isoformat()}|{rent_roll}|{competition}"
+
+    def published(self, table: str) -> DataFrame | None:
+        return None
 
     @cached_property
     def rent_roll(self) -> DataFrame:
@@ -82,5 +121,5 @@ class NamedInputs(Inputs):
     @cached_property
     def mart(self) -> DataFrame:
         if self.mart_name is None:
-            return comparables.unit_competitor_pairs(self.units, self.comps, self.run_ts)
+            return self.build_mart()
         return catalog.named_table(self.spark, self.mart_name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rentwise import params
 from rentwise.functions import columns as C
 from rentwise.operators.ordering import top_with_position, with_position
-from rentwise.plans.context import Inputs
+from rentwise.plans.context import PAGES_TABLE, Inputs
 
 PAGE_COLUMNS = [
     "unit_id", "property", "bed", "bath", "sqft", "status", "advertised_rent", "market_rent",
@@ -59,13 +59,28 @@ def priceable(snapshot: DataFrame) -> DataFrame:
     return snapshot.filter(F.col("needs_pricing") & F.col("has_complete_data"))
 
 
+def numbered_pages(snapshot: DataFrame) -> DataFrame:
+    """All units of the unfiltered list with their position, so that a page is a range of positions."""
+    return with_position(snapshot.filter("has_complete_data").select(*PAGE_COLUMNS), page_order())
+
+
 def units_page(spark: SparkSession, data_dir: str, status=None, property=None,
                needs_pricing_only: bool = False, page: int = 1, page_size: int = 50,
                as_of=None) -> DataFrame:
-    """One page of the filtered unit list in application order, with paging totals."""
+    """One page of the filtered unit list in application order, with paging totals.
+
+    The unfiltered list is read from its published, numbered form if there is one.
+    """
     if page < 1 or not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError("page must be >= 1 and page_size within 1..500")
-    candidates = Inputs(spark, data_dir, as_of).snapshot.filter(F.col("has_complete_data"))
+    inputs = Inputs(spark, data_dir, as_of)
+    if status is None and property is None and not needs_pricing_only:
+        numbered = inputs.published(PAGES_TABLE)
+        if numbered is not None:
+            first = (page - 1) * page_size
+            wanted = numbered.filter(F.col("position").between(first + 1, first + page_size))
+            return _page(wanted, numbered.agg(F.count(F.lit(1))).scalar(), page, page_size)
+    candidates = inputs.snapshot.filter(F.col("has_complete_data"))
     if status is not None:
         candidates = candidates.filter(F.col("status") == status)
     if property is not None:
@@ -76,6 +91,10 @@ def units_page(spark: SparkSession, data_dir: str, status=None, property=None,
     rows = top_with_position(
         candidates.select(*PAGE_COLUMNS), page_order(), page_size, (page - 1) * page_size
     )
+    return _page(rows, total, page, page_size)
+
+
+def _page(rows: DataFrame, total: Column, page: int, page_size: int) -> DataFrame:
     return rows.select(
         "position",
         *PAGE_COLUMNS,

@@ -93,3 +93,15 @@ def read_competition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pricing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "pricing_requests")
+
+
+def source_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A text that changes whenever a file of these sources is added, replaced or removed.
+
+    Only the file listing is read, never the content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(data_dir, name) for name in names])
+    count, total = files.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{count}-{total}"
