@@ -176,3 +176,19 @@ def is_available(availability: Column) -> Column:
 def round_half_up(value: Column, places: int) -> Column:
     """Round half away from zero (Spark's ``round``; ``bround`` would round half to even)."""
     return F.round(value, places)
+
+
+def plain(name: Column | str) -> Column:
+    """Lower case, without outer blanks, and with single blanks inside."""
+    return F.lower(F.regexp_replace(F.trim(name), " +", " "))
+
+
+def utc_day(time: Column | str) -> Column:
+    """The day of a point in time at 00:00 UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
+def utc_week(time: Column | str) -> Column:
+    """The Monday that starts the week of a point in time (UTC)."""
+    day = utc_day(time)
+    return F.date_sub(day, F.weekday(day))

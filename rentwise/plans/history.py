@@ -21,6 +21,7 @@ AREA_BAND = 0.15
 # Largest price step taken for a real change, in percent.
 MAX_CHANGE_PCT = 25.0
 HORIZON_DAYS = 30
+WITHDRAWN_AFTER_DAYS = 14
 # Prices within 5 % of the market count as at market.
 MARKET_MARGIN = 0.05
 
@@ -147,8 +148,7 @@ def lease_up_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rent index per unit type from listings that show a rent in successive weeks."""
     captures = _captures(spark, data_dir)
-    week = F.to_date(F.date_trunc("week", "Scraped_At"))
-    rents = _prices(captures).groupBy("listing_id", week.alias("week_start")).agg(
+    rents = _prices(captures).groupBy("listing_id", C.utc_week("Scraped_At").alias("week_start")).agg(
         F.max_by("price", "Scraped_At").alias("rent"))
     by_listing = Window.partitionBy("listing_id").orderBy("week_start")
     last_week = F.lag("week_start").over(by_listing) == F.date_sub("week_start", 7)
@@ -170,18 +170,43 @@ def market_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _plain(name: str) -> Column:
-    """Lower case, without outer blanks, and with single blanks inside."""
-    return F.lower(F.regexp_replace(F.trim(name), " +", " "))
+def market_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings on offer, new, leased and withdrawn per unit type and week, and the share leased.
+
+    A listing that isn't captured any more for two weeks counts as withdrawn at its last
+    capture; one that was leased at its first capture never was on offer.
+    """
+    captures = _captures(spark, data_dir)
+    span = captures.agg(F.min("Scraped_At").alias("data_start"), F.max("Scraped_At").alias("data_end"))
+    gone = F.col("leased_at").isNull() & (_days(F.col("last"), F.col("data_end")) >= WITHDRAWN_AFTER_DAYS)
+    end = F.when(gone, F.col("last")).otherwise(F.coalesce("leased_at", "data_end"))
+    kept = _listings(captures).filter("leased_at is null or leased_at > start").join(F.broadcast(span))  # one row
+    # Listings of the same weeks and the same end are alike; from here on the rows are few.
+    lives = kept.groupBy("unit_type", C.utc_week("start").alias("first"), C.utc_week(end).alias("final"),
+                         F.col("leased_at").isNotNull().alias("was_leased"), gone.alias("was_withdrawn")).agg(F.count(F.lit(1)).alias("n"))
+    seven_days = F.expr("interval 7 days")
+    weeks = lives.withColumn("week_start", F.explode(F.sequence("first", "final", seven_days)))
+    ends_here = F.col("week_start") == F.col("final")
+    counts = weeks.groupBy("unit_type", "week_start").agg(
+        F.sum("n").alias("offered"),
+        F.sum(F.when(F.col("week_start") == F.col("first"), F.col("n"))).alias("started"),
+        F.sum(F.when(ends_here & F.col("was_leased"), F.col("n"))).alias("leased"),
+        F.sum(F.when(ends_here & F.col("was_withdrawn"), F.col("n"))).alias("withdrawn"),
+    )
+    every_week = span.select(F.explode(F.sequence(C.utc_week("data_start"), C.utc_week("data_end"), seven_days)).alias("week_start"))
+    calendar = lives.select("unit_type").distinct().join(F.broadcast(every_week))  # unit types by weeks
+    return calendar.join(counts, ["unit_type", "week_start"], "left").fillna(0, ["offered", "started", "leased", "withdrawn"]).select(
+        "unit_type", "week_start", "offered", "started", "leased", "withdrawn",
+        F.try_divide("leased", "offered").alias("absorption"))
 
 
 def own_listing_audit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Our own homes among the scraped listings: their advertised price against the rent roll."""
     inputs = Inputs(spark, data_dir, as_of)
     listed = inputs.competition.filter("Base_Price > 0").groupBy(
-        _plain("Property").alias("property"), _plain("Unit").alias("unit_id")
+        C.plain("Property").alias("property"), C.plain("Unit").alias("unit_id")
     ).agg(F.count(F.lit(1)).alias("captures"), F.max(F.struct("Scraped_At", "Base_Price")).alias("latest"))
-    ours = inputs.units.groupBy(_plain("property").alias("property"), _plain("unit_id").alias("unit_id")).agg(
+    ours = inputs.units.groupBy(C.plain("property").alias("property"), C.plain("unit_id").alias("unit_id")).agg(
         F.array_sort(F.collect_set("advertised_rent")).alias("asking_rents"),
         F.bool_and(F.coalesce(F.col("status") == "OCCUPIED", F.lit(False))).alias("occupied"),
     )

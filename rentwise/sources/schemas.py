@@ -59,6 +59,9 @@ SIGNED_LEASES = T.StructType(
         T.StructField("Property", T.StringType()),
         T.StructField("Unit", T.StringType()),
         T.StructField("Signed_Rent", T.DoubleType()),
+        T.StructField("Signed_On", T.DateType()),
+        T.StructField("Lease_From", T.DateType()),
+        T.StructField("Lease_To", T.DateType()),
     ]
 )
 
@@ -116,7 +119,10 @@ REQUIRED["signed_leases"] = [
     ("lease_id", _INTEGER), ("Property", ("string",)), ("Unit", ("string",)), ("Signed_Rent", _NUMBER),
 ]
 
-# Columns read when present but not required by the checks (capture time of a listing).
-OPTIONAL = {"competition": [("Scraped_At", ("timestamp", "timestamp_ntz"))]}
+# Columns read when present but not required by the checks: capture time of a listing, terms of a lease.
+OPTIONAL = {
+    "competition": [("Scraped_At", ("timestamp", "timestamp_ntz"))],
+    "signed_leases": [(name, ("date",)) for name in ("Signed_On", "Lease_From", "Lease_To")],
+}
 
 SOURCE_TABLES = ("rent_roll", "competition")

@@ -105,3 +105,28 @@ def test_own_listing_audit(spark, tmp_path):
     assert rows(history.own_listing_audit(spark, str(tmp_path)), "unit_id") == [
         ("elm court", "12", 3, day(5), 1600.0, [1500.0, 1600.0], True, False),
         ("elm court", "13", 1, day(1), 950.0, [900.0], False, True)]
+
+
+def test_absorption(spark, captures):
+    folder = captures([
+        line(1, 0, 1000.0), line(1, 7, 1000.0), line(1, 15, 1000.0, "Leased"),  # leased in the third week
+        line(2, 8, 1000.0), line(2, 9, None),  # gone after the second week
+        line(3, 1, 1000.0, " LEASED "),  # leased when first seen: never on offer
+        line(4, 20, 900.0, bed="Studio"), line(4, 27.4, 900.0, bed="Studio")])
+    found = rows(history.market_absorption(spark, folder), "unit_type", "week_start")
+    weeks = [date(2026, 6, 1) + timedelta(days=7 * i) for i in range(4)]
+    assert found == [
+        ("2BR", weeks[0], 1, 1, 0, 0, 0.0), ("2BR", weeks[1], 2, 1, 0, 1, 0.0), ("2BR", weeks[2], 1, 0, 1, 0, 1.0),
+        ("2BR", weeks[3], 0, 0, 0, 0, None),
+        ("STUDIO", weeks[0], 0, 0, 0, 0, None), ("STUDIO", weeks[1], 0, 0, 0, 0, None), ("STUDIO", weeks[2], 1, 1, 0, 0, 0.0),
+        ("STUDIO", weeks[3], 1, 0, 0, 0, 0.0)]
+
+
+def test_weeks_start_at_midnight_utc(spark, captures):
+    folder = captures([line(1, 6.4, 1000.0), line(1, 6.6, 1000.0)])  # 21:36 on Sunday and 02:24 on Monday
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        found = [r.week_start for r in history.market_rent_index(spark, folder).orderBy("week_start").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == [date(2026, 6, 1), date(2026, 6, 8)]

@@ -49,7 +49,7 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("portfolio"))
     spark.createDataFrame(RENT_ROLL, schemas.RENT_ROLL).coalesce(1).write.parquet(f"{path}/rent_roll.parquet")
     spark.createDataFrame(LISTINGS, schemas.COMPETITION).coalesce(1).write.parquet(f"{path}/competition.parquet")
-    spark.createDataFrame(SIGNED_LEASES, schemas.SIGNED_LEASES).write.parquet(f"{path}/signed_leases.parquet")
+    spark.createDataFrame([(*row, None, None, None) for row in SIGNED_LEASES], schemas.SIGNED_LEASES).write.parquet(f"{path}/signed_leases.parquet")
     settings = {"spark.rentwise.property": ELM, "spark.rentwise.unitId": "104"}
     for key, value in settings.items():
         spark.conf.set(key, value)
