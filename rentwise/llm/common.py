@@ -39,8 +39,8 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SMALL_ROWS else df
 
 
-#: Column with the key of a row, which tells even equal rows and those without an id apart.
-ROW_KEY = "_row_key"
+#: Column with the key of a row, which tells even equal rows and those without an id apart. The name is reserved.
+ROW_KEY = "_pipeline_row_key"
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` with all columns, less the rows whose ``ROW_KEY`` is in the one column of ``keys``."""
-    gone = small_side(keys.toDF("_gone").distinct())
-    return docs.join(gone, F.col(ROW_KEY) == F.col("_gone"), "left_anti")
+    gone = small_side(keys.toDF("gone").distinct())
+    return docs.join(gone, docs[ROW_KEY] == gone["gone"], "left_anti")
 
 
 def with_running_total(df: DataFrame, groups: list[str], order: list[str], value: str,

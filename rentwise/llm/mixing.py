@@ -124,15 +124,17 @@ def sized(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
+                    key: str = "doc_id") -> DataFrame:
     """``docs`` as often as the mix begins them: not at all, once, or up to ``max_repeats`` times.
 
-    Whole documents are returned, so a source can exceed or miss its target by one document.
-    All columns are kept. Documents without words are not part of the mix.
+    The rows come in the order of the schedule, so that any stretch of them is mixed like the
+    whole. Whole documents are returned, so a source can exceed or miss its target by one
+    document. ``key`` tells documents of a source apart. All columns are kept, whatever their
+    names. Documents without words are not part of the mix.
     """
-    _, pieces = mix(sized(docs), weights, max_repeats)
-    times = small_side(pieces.filter("first_word = 0").groupBy(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_from")).agg(F.count("*").cast("int").alias("_times")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_from"))
-    return docs.join(times, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(
-        *[docs[c] for c in docs.columns])
+    _, pieces = mix(sized(docs.withColumn("doc_id", F.col(key))), weights, max_repeats)
+    begun = small_side(pieces.filter("first_word = 0").select("slot", F.col("doc_id").alias("id"), F.col("source").alias("origin")))
+    packed = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own_id"), F.col("source").alias("own_source"))
+    mixed = packed.join(begun, F.col("own_id").eqNullSafe(F.col("id")) & F.col("own_source").eqNullSafe(F.col("origin")))
+    return mixed.repartitionByRange("slot", "id").sortWithinPartitions("slot", "id").select("doc.*")

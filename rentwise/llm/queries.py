@@ -26,18 +26,18 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> Da
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix of all sources takes from each document, repeats counted."""
+    """How many words the mix of all sources takes from each document, repeats counted, and where it first does."""
     sized = mixing.sized(read_table(spark, data_dir, "documents"))
     targets, pieces = mixing.mix(sized)
     taken = pieces.groupBy(F.col("doc_id").alias("t_doc"), F.col("source").alias("t_source")).agg(
-        F.sum("n_words").alias("taken"))
+        F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     targets = targets.withColumnRenamed("source", "s_source")
     return (
         sized.groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
         .join(targets, F.col("source").eqNullSafe(F.col("s_source")))
         .join(taken, F.col("doc_id").eqNullSafe(F.col("t_doc")) & F.col("source").eqNullSafe(F.col("t_source")), "left")
         .select("doc_id", "source", "size", "source_size", "target",
-                F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+                F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
     )
 
 

@@ -5,7 +5,7 @@ to the first node clockwise from the cell of its hash. A full shard takes no mor
 those that overflow continue clockwise to the next shard with room. As the capacities add
 up to the number of rows, every shard ends up full, so row counts differ by at most one.
 
-Only row counts per cell (a fixed number of them) reach the driver. The walk round the
+Only row counts per cell reach the driver, one for thousands of rows. The walk round the
 ring turns them into ranges of row numbers within each cell, which Spark joins back to the
 rows; a window never holds more than the rows of one cell.
 """
@@ -17,7 +17,9 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Cells of the ring, doubled until each holds about this many rows at most.
 CELLS = 1 << 14
+ROWS_PER_CELL = 50_000
 VIRTUAL_NODES = 64
 
 
@@ -67,19 +69,22 @@ def assign_shards(docs: DataFrame, n_shards: int, key: list[Column], cells: int
     columns named ``shard`` or ``slot`` are replaced. An empty table stays empty.
     """
     spark = docs.sparkSession
-    hashed = docs.drop("shard", "slot").withColumn("_ring_hash", F.xxhash64(*key))
-    placed = hashed.withColumn("_ring_cell", F.pmod("_ring_hash", F.lit(cells)).cast("long"))
-    counts = {r["_ring_cell"]: r["count"] for r in placed.groupBy("_ring_cell").count().collect()}
+    n_rows = docs.count()
+    while cells * ROWS_PER_CELL < n_rows:
+        cells *= 2
+    # The row is packed up, so that none of its columns can clash with those added here.
+    placed = docs.select(
+        F.struct(*[docs[c] for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("row"), F.struct(*key).alias("key"),
+        F.xxhash64(*key).alias("hash"), F.pmod(F.xxhash64(*key), F.lit(cells)).cast("long").alias("row_cell"))
+    counts = {r["row_cell"]: r["count"] for r in placed.groupBy("row_cell").count().collect()}
     ranges = spark.createDataFrame(
         fill_ring(counts, ring_order(spark, n_shards, cells=cells), n_shards),
-        "_cell long, _first long, _last long, shard int, _slot long",
+        "cell long, first long, last long, shard int, first_slot long",
     )
-    number = F.row_number().over(Window.partitionBy("_ring_cell").orderBy("_ring_hash", *key))
-    # At most one range per cell and shard beyond the cells: small whatever the table's size.
+    number = F.row_number().over(Window.partitionBy("row_cell").orderBy("hash", "key"))
+    # At most one range per cell and shard beyond the cells: a small part of the table.
     return (
-        placed.withColumn("_number", number)
-        .join(F.broadcast(ranges), (F.col("_ring_cell") == F.col("_cell"))
-              & F.col("_number").between(F.col("_first"), F.col("_last")))
-        .withColumn("slot", F.col("_slot") + F.col("_number") - F.col("_first"))
-        .drop("_ring_hash", "_ring_cell", "_number", "_cell", "_first", "_last", "_slot")
+        placed.withColumn("number", number)
+        .join(F.broadcast(ranges), (F.col("row_cell") == F.col("cell")) & F.col("number").between(F.col("first"), F.col("last")))
+        .select("row.*", "shard", (F.col("first_slot") + F.col("number") - F.col("first")).alias("slot"))
     )

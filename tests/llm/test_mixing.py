@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from rentwise.llm import mixing
 from rentwise.llm.mixing import MAX_REPEATS, mix, mixed_documents, sized
 
 
@@ -69,3 +70,18 @@ def test_odd_rows_and_empty_table(make_docs, odd_rows):
     assert mixed_documents(make_docs([(1, None), (2, "")])).count() == 0
     mixed = mixed_documents(make_docs(odd_rows))
     assert {r.doc_id for r in mixed.select("doc_id").collect()} <= {i for i, _ in odd_rows}
+
+
+def test_documents_follow_the_schedule(make_docs, monkeypatch):
+    docs = make_docs(corpus())
+
+    def order():
+        return [r.source for r in mixed_documents(docs).coalesce(1).collect()]
+
+    by_golden_ratio = order()
+    wanted = Counter(by_golden_ratio)
+    for end in range(40, len(by_golden_ratio), 40):  # every beginning is mixed like the whole
+        found = Counter(by_golden_ratio[:end])
+        assert all(abs(found[s] - end * n / len(by_golden_ratio)) <= 6 for s, n in wanted.items())
+    monkeypatch.setattr(mixing, "GOLDEN", 1e-4)
+    assert order() != by_golden_ratio
