@@ -45,9 +45,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out or repeat documents so that the sources reach their target weights."""
-    docs = with_row_keys(docs)
-    by_key = docs.withColumnsRenamed({"doc_id": "_doc_id", ROW_KEY: "doc_id"})
-    return mixing.mixed_documents(by_key).withColumnsRenamed({"doc_id": ROW_KEY, "_doc_id": "doc_id"})
+    return mixing.mixed_documents(with_row_keys(docs), key=ROW_KEY)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
