@@ -128,13 +128,14 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
                     key: str = "doc_id") -> DataFrame:
     """``docs`` as often as the mix begins them: not at all, once, or up to ``max_repeats`` times.
 
-    The rows come in the order of the schedule, so that any stretch of them is mixed like the
-    whole. Whole documents are returned, so a source can exceed or miss its target by one
-    document. ``key`` tells documents of a source apart. All columns are kept, whatever their
-    names. Documents without words are not part of the mix.
+    Each partition of ``docs`` comes back in the order of the schedule, so where sources are
+    spread over the partitions, any stretch of a written file is mixed like the whole. Whole
+    documents are returned, so a source can exceed or miss its target by one document. ``key``
+    tells documents of a source apart. All columns are kept, whatever their names. Documents
+    without words are not part of the mix.
     """
     _, pieces = mix(sized(docs.withColumn("doc_id", F.col(key))), weights, max_repeats)
     begun = small_side(pieces.filter("first_word = 0").select("slot", F.col("doc_id").alias("id"), F.col("source").alias("origin")))
     packed = docs.select(F.struct("*").alias("doc"), F.col(key).alias("own_id"), F.col("source").alias("own_source"))
     mixed = packed.join(begun, F.col("own_id").eqNullSafe(F.col("id")) & F.col("own_source").eqNullSafe(F.col("origin")))
-    return mixed.repartitionByRange("slot", "id").sortWithinPartitions("slot", "id").select("doc.*")
+    return mixed.sortWithinPartitions("slot").select("doc.*")

@@ -73,10 +73,10 @@ def test_odd_rows_and_empty_table(make_docs, odd_rows):
 
 
 def test_documents_follow_the_schedule(make_docs, monkeypatch):
-    docs = make_docs(corpus())
+    docs = make_docs(corpus()).coalesce(1)
 
     def order():
-        return [r.source for r in mixed_documents(docs).coalesce(1).collect()]
+        return [r.source for r in mixed_documents(docs).collect()]
 
     by_golden_ratio = order()
     wanted = Counter(by_golden_ratio)
