@@ -60,7 +60,7 @@ class _Words(dict):
         else:
             kind = _CAPITAL if bare[:1].isupper() else _LITERAL
         ends = word.rstrip(b"\"')]").endswith((b".", b"!", b"?", b":"))
-        if len(self) > 100_000:
+        if len(self) > 250_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(lower) & ~7 | kind | 4 * ends
         return value
