@@ -34,7 +34,7 @@ def _days(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 86_400_000_000
 
 
-def _listings(captures: DataFrame) -> DataFrame:
+def listing_facts(captures: DataFrame) -> DataFrame:
     """Per listing: bed count, unit type, first and last capture, and when it was first leased."""
     leased = F.lower(F.trim("Availability")) == "leased"
     return captures.groupBy("listing_id").agg(
@@ -47,7 +47,7 @@ def _listings(captures: DataFrame) -> DataFrame:
     ).withColumn("unit_type", C.unit_type(F.col("bed")))
 
 
-def _prices(captures: DataFrame) -> DataFrame:
+def asking_prices(captures: DataFrame) -> DataFrame:
     """The asking price of each listing at each capture time that shows one."""
     return captures.filter("Base_Price > 0").groupBy("listing_id", "Scraped_At").agg(
         F.max("Base_Price").alias("price"))
@@ -77,10 +77,10 @@ def fit_elasticity(captures: DataFrame) -> DataFrame:
     before = F.lag("price").over(Window.partitionBy("listing_id").orderBy("Scraped_At"))
     at = F.col("Scraped_At")
     changes = (
-        _prices(captures).withColumn("before", before).filter("price <> before")
+        asking_prices(captures).withColumn("before", before).filter("price <> before")
         .withColumn("x", 100 * (F.col("price") - F.col("before")) / F.col("before"))
         .filter(F.abs("x") <= MAX_CHANGE_PCT)
-        .join(_listings(captures), "listing_id")
+        .join(listing_facts(captures), "listing_id")
         .filter(F.col("leased_at").isNull() | (at < F.col("leased_at")))
     )
     outcome = F.when(_days(at, F.col("leased_at")) <= HORIZON_DAYS, 1.0).when(
@@ -116,8 +116,8 @@ def with_fitted_elasticity(spark: SparkSession, data_dir: str, units: DataFrame)
 def lease_up_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from first capture to lease, by unit type and price position among similar listings."""
     captures = _captures(spark, data_dir)
-    first = _prices(captures).groupBy("listing_id").agg(F.min_by("price", "Scraped_At").alias("price"))
-    kept = _listings(captures).join(first, "listing_id").filter(
+    first = asking_prices(captures).groupBy("listing_id").agg(F.min_by("price", "Scraped_At").alias("price"))
+    kept = listing_facts(captures).join(first, "listing_id").filter(
         "bed is not null and bath is not null and area > 0 and (leased_at is null or leased_at > start)")
     # Floor plans repeat, so market means are taken over distinct areas instead of listings.
     plans = kept.groupBy("bed", "bath", "area").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"))
@@ -148,14 +148,14 @@ def lease_up_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly rent index per unit type from listings that show a rent in successive weeks."""
     captures = _captures(spark, data_dir)
-    rents = _prices(captures).groupBy("listing_id", C.utc_week("Scraped_At").alias("week_start")).agg(
+    rents = asking_prices(captures).groupBy("listing_id", C.utc_week("Scraped_At").alias("week_start")).agg(
         F.max_by("price", "Scraped_At").alias("rent"))
     by_listing = Window.partitionBy("listing_id").orderBy("week_start")
     last_week = F.lag("week_start").over(by_listing) == F.date_sub("week_start", 7)
     stepped = rents.withColumn("earlier", F.when(last_week, F.lag("rent").over(by_listing)))
     step = F.when(F.abs(F.col("rent") - F.col("earlier")) <= MAX_CHANGE_PCT / 100 * F.col("earlier"),
                   F.log(F.col("rent") / F.col("earlier")))
-    weekly = stepped.join(_listings(captures).select("listing_id", "unit_type"), "listing_id").groupBy(
+    weekly = stepped.join(listing_facts(captures).select("listing_id", "unit_type"), "listing_id").groupBy(
         "unit_type", "week_start").agg(F.count(F.lit(1)).alias("listings"), F.count(step).alias("matched"), F.avg(step).alias("step"))
     # A few weeks per unit type from here on.
     calendar = weekly.groupBy("unit_type").agg(F.explode(F.sequence(
@@ -180,7 +180,7 @@ def market_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
     span = captures.agg(F.min("Scraped_At").alias("data_start"), F.max("Scraped_At").alias("data_end"))
     gone = F.col("leased_at").isNull() & (_days(F.col("last"), F.col("data_end")) >= WITHDRAWN_AFTER_DAYS)
     end = F.when(gone, F.col("last")).otherwise(F.coalesce("leased_at", "data_end"))
-    kept = _listings(captures).filter("leased_at is null or leased_at > start").join(F.broadcast(span))  # one row
+    kept = listing_facts(captures).filter("leased_at is null or leased_at > start").join(F.broadcast(span))  # one row
     # Listings of the same weeks and the same end are alike; from here on the rows are few.
     lives = kept.groupBy("unit_type", C.utc_week("start").alias("first"), C.utc_week(end).alias("final"),
                          F.col("leased_at").isNotNull().alias("was_leased"), gone.alias("was_withdrawn")).agg(F.count(F.lit(1)).alias("n"))
