@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from rentwise.llm.html_text import article_slots, element_counts, extract_main_text, main_text
+from rentwise.llm.html_text import extract_main_text, host_templates, main_text, page_tokens
 
 from .conftest import prose
 
@@ -18,6 +18,8 @@ from .conftest import prose
     ("<div class='content has-sidebar'><article>text</article><div class=sidebar>more</div></div>", "text"),
     ("<body><form><div>all of the text</div><div class=share>send</div></form>", "all of the text"),
     ("<article>text</article><div class=comments>a lot more to say</div>", "text"),
+    ("<article><header><h1>Title</h1><nav>menu</nav></header><p>x</p></article><header>site</header>", "Title x"),
+    ("<article>one <div class='related-research'>two</div><p>three and a few more</article>", "one two three and a few more"),
     ("<article>one</article><aside>ad</aside><article>two", "one two"),
 ])
 def test_single_pages(page, text):
@@ -47,10 +49,27 @@ def test_titles_and_introductions_belong_to_the_article(spark):
     assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: " ".join(p) for i, p in enumerate(parts)}
 
 
-def test_slots_per_host(spark):
+def test_templates_per_host(spark):
     rows = [(*site("a.example", i, prose(i, 40)),) for i in range(5)] + [(*site("b.example", 1, "x"),)]
     pages = spark.createDataFrame(rows, "url string, html string").selectExpr("split(url, '/')[2] as host", "html")
-    assert {tuple(r) for r in article_slots(element_counts(pages)).collect()} == {("a.example", "/body/div.text")}
+    found = host_templates(page_tokens(pages)).collect()
+    assert [(r.host, r.slot, r.beside, len(r.template)) for r in found] == [("a.example", "/body/div.text", None, 1)]
+
+
+def test_constant_text_is_template_only_if_it_goes_with_an_element(spark):
+    quote = "A passage that most of the articles quote word for word"
+    bodies = [(prose(i, 40), quote if i % 4 else prose(300 + i, 9)) for i in range(12)]
+    rows = [(i, f"http://plain.example/{i}", f"<body><div id=text><p>Read this first</p><p>{first}</p><p>{second}</p>"
+             + ("<div class=box><p>Prices are in dollars</p></div>" if i % 3 else "") + "</div></body>")
+            for i, (first, second) in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(pages).collect()} == {i: " ".join(b) for i, b in enumerate(bodies)}
+
+
+def test_equal_pages_without_any_change_are_read_whole(spark):
+    pages = spark.createDataFrame([(i, "http://one.example/", "<body><p>all</p><div>the same</div>") for i in range(4)],
+                                  "page_id long, url string, html string")
+    assert [r.text for r in extract_main_text(pages).collect()] == ["all the same"] * 4
 
 
 def test_odd_rows(spark):
