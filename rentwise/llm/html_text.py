@@ -200,16 +200,16 @@ def token_classes(tokens: DataFrame) -> DataFrame:
     that no list of pages is kept. Start and end tag make two tokens, so an element alone is a
     class; a block of text needs an element in its class.
     """
-    counted = tokens.groupBy("host", "path", "text").agg(
+    counted = stored(tokens.groupBy("host", "path", "text").agg(
         F.count("*").alias("n_pages"),
         F.count(F.when(F.col("times") == 1, 1)).alias("n_once"),
         F.sum("words").alias("words"),
         F.approx_count_distinct("content").alias("contents"),
         F.sum(F.pmod(F.xxhash64("page", "times"), F.lit(1 << 40))).alias("class"),
-    )
+    ))
     hosts = counted.filter("path = '' and text is null").select("host", F.col("n_pages").alias("host_pages"))
     common = (F.col("host_pages") >= MIN_PAGES) & (F.col("n_once") >= MIN_SHARE * F.col("host_pages"))
-    marked = stored(counted.join(hosts, "host").withColumn("common", common))
+    marked = counted.join(hosts, "host").withColumn("common", common)
     with_element = marked.filter("common and text is null").select("host", "class").distinct().withColumn("valid", F.lit(True))
     return marked.join(with_element, ["host", "class"], "left").withColumn(
         "template", F.col("common") & F.coalesce("valid", F.lit(False))).drop("common", "valid", "host_pages")
