@@ -1,10 +1,11 @@
 """Removal of lines that many documents share, with levelled runs of line hashes.
 
-Every batch of documents adds one run: its distinct long lines as 64-bit hashes in sorted
-order, each with the number of documents that hold it and the largest doc_id among them.
-When a level holds ``FAN_OUT`` runs they are merged into one run of the next level, so a
-line is rewritten only as often as there are levels. Documents are then joined with the
-merged runs on the hash, and lose the lines that are too common.
+A run holds 64-bit hashes of long lines in sorted order, each with the number of documents
+that hold it and the largest doc_id among them. Every new batch of documents is merge-joined
+with the runs: lines that none of them has become a run of their own, and for known lines only
+their further documents are noted. So every line is in one run. When a level holds ``FAN_OUT``
+runs they are merged into one run of the next level, so a line is rewritten only as often as
+there are levels. Documents lose the lines that turn out too common over all batches.
 
 Two different lines share a hash with a chance of 1 in 2**64; among a billion distinct
 lines, 0.03 such pairs are expected.
@@ -48,33 +49,57 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 class LineRuns:
-    """Runs of line hashes by level; ``levels[0]`` holds those of single batches."""
+    """Runs of line hashes by level; ``levels[0]`` holds those of single batches.
+
+    ``repeats`` has the documents of later batches for lines that were in a run already.
+    """
 
     def __init__(self, fan_out: int = FAN_OUT):
         self.fan_out = fan_out
         self.levels: list[list[DataFrame]] = []
+        self.repeats: list[DataFrame] = []
+
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
 
     def add(self, hashed: DataFrame) -> None:
-        """Add the run of one batch of ``hashed_lines`` and compact the levels that are full."""
-        self._put(0, hashed.groupBy("line").agg(
-            F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper")))
+        """Add one batch of ``hashed_lines`` and compact the levels that are full."""
+        batch = hashed.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        known = F.lit(False)
+        for i, run in enumerate(self._runs()):
+            batch = batch.join(run.select("line", F.lit(True).alias(f"in_{i}")).hint("merge"), "line", "left")
+            known = known | F.coalesce(f"in_{i}", F.lit(False))
+        batch = stored(batch.select("line", "n_docs", "keeper", known.alias("known")))
+        if self.levels:
+            self.repeats.append(batch.filter("known").drop("known"))
+        self._put(0, batch.filter("not known").drop("known"))
 
     def _put(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stored(run.sortWithinPartitions("line")))
+        self.levels[level].append(run)
         if len(self.levels[level]) == self.fan_out:
             full, self.levels[level] = self.levels[level], []
-            self._put(level + 1, _merged(full))
+            self.repeats = [stored(_summed(self.repeats))]
+            # No line is in two runs, so there is nothing to add up.
+            self._put(level + 1, stored(_united(full).repartition("line").sortWithinPartitions("line")))
 
     def merged(self) -> DataFrame:
         """``line``, ``n_docs`` and ``keeper`` over all batches added so far."""
-        return _merged([run for level in self.levels for run in level])
+        runs = _united(self._runs())
+        if not self.repeats:
+            return runs
+        more = _summed(self.repeats).toDF("line", "more_docs", "later")
+        return runs.join(more, "line", "left").select(
+            "line", (F.col("n_docs") + F.coalesce("more_docs", F.lit(0))).alias("n_docs"), F.greatest("keeper", "later").alias("keeper"))
+
+
+def _united(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, runs).groupBy("line").agg(
-        F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+def _summed(parts: list[DataFrame]) -> DataFrame:
+    return _united(parts).groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
 
 def drop_common_lines(batches: list[DataFrame], min_docs: int = MIN_DOCS) -> DataFrame:
@@ -93,11 +118,11 @@ def drop_common_lines(batches: list[DataFrame], min_docs: int = MIN_DOCS) -> Dat
     # Stored, so that both sides of the join are shuffled for it and Spark can split a hot line.
     common = stored(runs.merged().filter(F.col("n_docs") >= min_docs))
     dropped = (
-        reduce(DataFrame.unionByName, hashed).join(common, "line")
+        _united(hashed).join(common, "line")
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("d_doc")).agg(F.collect_set("line").alias("dropped"))
     )
-    docs = reduce(DataFrame.unionByName, [b.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) for b in batches])
+    docs = _united([b.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) for b in batches])
     joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("d_doc")), "left")
     lines = F.split("text", "\n")
     kept = F.when(F.col("dropped").isNull(), lines).otherwise(F.filter(

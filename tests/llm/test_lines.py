@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import random
+
 from rentwise.llm.lines import LineRuns, drop_common_lines, hashed_lines
 
+from .conftest import prose
+
 LONG = "A line that is long enough to be compared with others"
 
 
@@ -30,3 +34,36 @@ def test_compacted_runs_hold_what_single_runs_held(make_docs):
         runs.add(hashed_lines(make_docs([(day, LONG), (10 + day, f"{LONG} {day}")])))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     assert sorted((r.n_docs, r.keeper) for r in runs.merged().collect()) == [(1, 10), (1, 11), (1, 12), (1, 13), (1, 14), (5, 4)]
+
+
+def test_known_lines_are_not_written_again(make_docs):
+    runs = LineRuns()
+    runs.add(hashed_lines(make_docs([(1, LONG), (2, LONG)])))
+    runs.add(hashed_lines(make_docs([(3, f"{LONG}\n{LONG} new"), (0, LONG)])))
+    assert [[(r.n_docs, r.keeper) for r in run.collect()] for run in runs.levels[0]] == [[(2, 2)], [(1, 3)]]
+    assert [(r.n_docs, r.keeper) for r in runs.repeats[0].collect()] == [(2, 3)]
+
+
+def by_hand(rows):
+    """Every line of every document looked up in one dictionary."""
+    def key(line):
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\v\f\r"))
+
+    holders = {}
+    for doc_id, text in rows:
+        for line in {key(line) for line in (text or "").split("\n")}:
+            holders.setdefault(line, []).append(doc_id)
+    gone = {line: max(ids) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5}
+    return {doc_id: "\n".join(line for line in (text or "").split("\n") if gone.get(key(line), doc_id) == doc_id)
+            for doc_id, text in rows}
+
+
+def test_equals_a_plain_version_however_documents_arrive(make_docs):
+    rng = random.Random(5)
+    pool = [prose(i, 9 + i % 3) for i in range(12)] + ["", "short", f"\t{LONG} ", LONG.upper()]
+    rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(0, 6)) + [prose(100 + i, 12)]) if i % 9 else None) for i in range(40)]
+    expected = by_hand(rows)
+    assert expected != dict(rows)
+    for size in (40, 9):
+        batches = [make_docs(rows[i:i + size]) for i in range(0, 40, size)]
+        assert {r.doc_id: r.text for r in drop_common_lines(batches).collect()} == expected
