@@ -187,3 +187,20 @@ def test_batch_outcomes_add_up(spark, sf_small):
     assert outcome.filter("valid and failed_optimizations < 0").count() == 0
     assert outcome.filter("not valid and reason is null").count() == 0
     assert outcome.count() == tables.read_pricing_requests(spark, sf_small).count()
+
+
+def test_outcomes_count_the_selected_rows(spark, odd_dir):
+    # Requests made up for the test: every way to select, with and without a cap or a property.
+    inputs = Inputs(spark, odd_dir)
+    names = [r.property for r in inputs.snapshot.groupBy("property").count().orderBy(F.desc("count"), "property").limit(2).collect()]
+    labels = [r.unit_id for r in inputs.snapshot.orderBy("unit_id").limit(3).collect()]
+    rows = [(i, "revenue", None, None, cap, name, listed) for i, (cap, name, listed) in enumerate(
+        (cap, name, listed) for cap in (None, 0, 1, 2, 7, 10**9) for name in (None, *names, "No Such Property")
+        for listed in (None, [], [*labels, labels[0], "none"]))]
+    requests = batch.validate_requests(spark.createDataFrame(
+        rows, "request_id long, strategy string, weight double, custom_elasticity double, max_units long, property string, unit_ids array<string>"))
+    choice = batch.choices(inputs.snapshot)
+    has_rent = F.coalesce(F.col("advertised_rent") != 0, F.lit(False))
+    expected = batch.select_for(requests, choice).groupBy("request_id").agg(F.count(F.lit(1)), F.count_if(has_rent))
+    counts = batch.selection_counts(requests, choice)
+    rows_equal(spark_rows(counts.filter("processed > 0")), spark_rows(expected))
