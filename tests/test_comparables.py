@@ -144,3 +144,19 @@ def test_no_task_sorts_a_whole_ring(spark):
     plan = cmp._first_of_each(spark.createDataFrame([], COMPS).withColumnRenamed("property", "comp_property"), ["sqft"], 10)
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("WindowGroupLimit") >= 2 and "Partial" in text
+
+
+def test_summary_of_shared_comparables(spark):
+    # Made-up homes of two floor plans in many properties; one property lists more homes itself than a unit has comparables.
+    rng = random.Random(3)
+    units = spark.createDataFrame(
+        [(str(i // 8), f"House {i % 8}", 2, 2.0, rng.choice([800, 950]), rng.choice([1500.0, 1700.0]), 1.0, "VACANT", True)
+         for i in range(200)] * 2 + [("1", "House 1", 2, 2.0, 800, None, 1.0, "VACANT", True)], UNITS)
+    comps = spark.createDataFrame(
+        [(f"{name}_{i}", name, 2, 2, rng.choice([800.0, 801.0, 940.0]), float(rng.randint(1400, 1800)), True)
+         for i in range(90) for name in (rng.choice(["House 0", "House 0", "House 1", "Elsewhere"]),)], COMPS)
+    rows_equal(spark_rows(cmp.unit_comp_summary(units.distinct(), comps, RUN_TS)), spark_rows(cmp.comp_summary(_brute(units.distinct(), comps))))
+    rows_equal(spark_rows(cmp.unit_comp_summary(units, comps, RUN_TS)), spark_rows(cmp.comp_summary(_brute(units, comps))))
+    # Lines of equal floor plan and rent share one search.
+    lines = cmp._on_spots(units, comps, 10).filter("property <> 'House 0'")
+    assert lines.select(*cmp.SPOT).distinct().count() < lines.select("property", *cmp.SPOT).distinct().count()
