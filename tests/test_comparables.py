@@ -160,3 +160,24 @@ def test_summary_of_shared_comparables(spark):
     # Lines of equal floor plan and rent share one search.
     lines = cmp._on_spots(units, comps, 10).filter("property <> 'House 0'")
     assert lines.select(*cmp.SPOT).distinct().count() < lines.select("property", *cmp.SPOT).distinct().count()
+
+
+def test_search_by_stretches_of_areas(spark, monkeypatch):
+    # Made-up listings of many areas, cut into small stretches; one property lists more homes than the margin holds.
+    monkeypatch.setattr(cmp, "STRETCH", 15)
+    monkeypatch.setattr(cmp, "MARGIN", 40)
+    rng = random.Random(11)
+    units = spark.createDataFrame(
+        [(str(i), rng.choice(["Alpha", "Beta", "Gamma"]), rng.choice([1, 2]), 1.0, rng.choice([400, 1500, rng.randint(500, 1100)]),
+          float(rng.randint(1000, 1800)), 1.0, "VACANT", True) for i in range(150)], UNITS)
+    comps = spark.createDataFrame(
+        [(f"{name}_{i}", name, rng.choice([1, 1, 2]), 1, rng.choice([700.0, 700.5, rng.randint(450, 1300) * 1.0]), float(rng.randint(1000, 1800)), True)
+         for i in range(500) for name in (rng.choice(["Alpha", "Alpha", "Beta", *"CDEFGHIJKLMN"]),)], COMPS)
+    lines = cmp._on_spots(units, comps, 10)
+    assert lines.filter(F.col("own_listings") > 40).count() > 0 and lines.filter(F.col("own_listings").between(11, 20)).count() > 0
+    rows_equal(spark_rows(_pruned(units, comps), cmp.MART_COLUMNS), spark_rows(_brute(units, comps), cmp.MART_COLUMNS))
+    # Each listing area is searched in few stretches, however many floor plans are near it.
+    _, areas = cmp._searched_listings(comps, 20)
+    _, needed = cmp._stretches(units.select(*cmp.FLOOR_PLAN).distinct(), areas)
+    widest = areas.agg(F.max("n")).first()[0]
+    assert needed.groupBy(*cmp.LISTING_AREA).count().agg(F.max("count")).first()[0] <= (2 * 40 + widest) / 15 + 2
