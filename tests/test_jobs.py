@@ -204,3 +204,25 @@ def test_outcomes_count_the_selected_rows(spark, odd_dir):
     expected = batch.select_for(requests, choice).groupBy("request_id").agg(F.count(F.lit(1)), F.count_if(has_rent))
     counts = batch.selection_counts(requests, choice)
     rows_equal(spark_rows(counts.filter("processed > 0")), spark_rows(expected))
+
+
+def test_validation_counts_broken_rows_and_keys(spark):
+    # A made-up mart: units u0 to u4 with three comparables each, some of them deliberately damaged.
+    units = spark.createDataFrame(
+        [("P", f"u{i}", 2, 1.0, 900, 1500.0, 1500.0, "VACANT", True) for i in range(5)] + [("P", "far", 2, 1.0, 5000, 1.0, 1.0, "VACANT", True)],
+        "property string, unit_id string, bed long, bath double, sqft long, advertised_rent double, "
+        "market_rent double, status string, needs_pricing boolean")
+    comps = spark.createDataFrame(
+        [("Q", f"c{i}", 2, 1, 900.0 + i, 1234.0 + i, True) for i in range(3)],
+        "property string, comp_id string, bed long, bath long, sqft double, comp_price double, is_available boolean")
+    mart = comparables.unit_competitor_pairs(units, comps, datetime(2026, 9, 1)).localCheckpoint()
+    unit, rank = F.col("unit_id"), F.col("comp_rank")
+    broken = (
+        mart.filter(unit != "u4")
+        .withColumn("total_comps", F.when((unit == "u1") & (rank == 2), 7).otherwise(F.col("total_comps")))
+        .withColumn("comp_rank", F.when((unit == "u2") & (rank == 2), 1).when((unit == "u3") & (rank == 3), 11).otherwise(rank)))
+    counts = {r.check: r.violations for r in jobs.validation_counts(broken, units, comps).collect()}
+    assert counts == {"rank_range": 1, "rank_gaps": 3, "total_comps": 1, "score_values": 0, "sqft_band": 0, "stats_order": 0, "missing_units": 1}
+    # The mart is looked at once.
+    text = jobs.validation_counts(mart, units, comps)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("LogicalRDD [unit_id") == 1
