@@ -18,6 +18,8 @@ UNIT_COLUMNS = [
     "unit_id", "property", "bed", "bath", "sqft", "advertised_rent", "market_rent", "status",
     "move_out_date", "lease_end_date", "needs_pricing", "rent_per_sqft", "days_to_lease_end",
 ]
+# Rent per foot follows from rent and area, the days from the end of the lease.
+FOLLOWING_COLUMNS = ["rent_per_sqft", "days_to_lease_end"]
 COMP_COLUMNS = [
     "comp_id", "property", "bed", "bath", "sqft", "comp_price", "availability",
     "comp_price_per_sqft", "is_available",
@@ -152,9 +154,11 @@ def unit_key_conflicts(units: DataFrame) -> DataFrame:
     """Unit keys (property, unit_id) held by several staged lines: lines, distinct versions.
 
     Exact repeats collapse in the first aggregation (nulls compare equal in grouping), so
-    ``versions`` counts the distinct rows of a key; both aggregations combine map-side.
+    ``versions`` counts the distinct rows of a key. Lines are moved once, to their key, and
+    without the columns that follow from others.
     """
-    versions = units.groupBy(*UNIT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    columns = [c for c in UNIT_COLUMNS if c not in FOLLOWING_COLUMNS]
+    versions = units.select(*columns).repartition("property", "unit_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return (
         versions.groupBy("property", "unit_id")
         .agg(F.sum("copies").alias("lines"), F.count(F.lit(1)).alias("versions"))
