@@ -181,3 +181,17 @@ def test_search_by_stretches_of_areas(spark, monkeypatch):
     _, needed = cmp._stretches(units.select(*cmp.FLOOR_PLAN).distinct(), areas)
     widest = areas.agg(F.max("n")).first()[0]
     assert needed.groupBy(*cmp.LISTING_AREA).count().agg(F.max("count")).first()[0] <= (2 * 40 + widest) / 15 + 2
+
+
+def test_rates_and_clustered_rows(spark):
+    # Made-up homes with one line each, and one with two.
+    units = spark.createDataFrame(
+        [(str(i), f"House {i % 3}", 2, 2.0, 800 + 10 * (i % 4), 1500.0 + i, 1.0, "VACANT", True) for i in range(30)]
+        + [("1", "House 1", 2, 2.0, 800, 1700.0, 1.0, "VACANT", True)], UNITS)
+    comps = spark.createDataFrame([(f"c{i}", "Elsewhere", 2, 2, 780.0 + i, 1400.0 + 7 * i, True) for i in range(40)], COMPS)
+    rows_equal(spark_rows(cmp.unit_comp_rates(units, comps, RUN_TS)), spark_rows(cmp.comp_rates(_brute(units, comps))))
+    mart = cmp.unit_competitor_pairs(units, comps, RUN_TS, buckets=5)
+    rows_equal(spark_rows(mart, cmp.MART_COLUMNS), spark_rows(_brute(units, comps), cmp.MART_COLUMNS))
+    bucket = F.pmod(F.hash("our_property", "unit_id"), F.lit(5))
+    places = mart.filter("unit_id <> '1'").select(bucket.alias("bucket"), F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == places.select("bucket").distinct().count()
