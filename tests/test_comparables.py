@@ -195,3 +195,21 @@ def test_rates_and_clustered_rows(spark):
     bucket = F.pmod(F.hash("our_property", "unit_id"), F.lit(5))
     places = mart.filter("unit_id <> '1'").select(bucket.alias("bucket"), F.spark_partition_id().alias("place")).distinct()
     assert places.count() == places.select("bucket").distinct().count()
+
+
+def test_figures_are_given_to_lines_where_these_are_searched(spark):
+    # Made-up homes: some have two lines, some no listing near them, and half don't need pricing.
+    rng = random.Random(7)
+    rows = [(str(i), f"House {i % 4}", 2, 2.0, rng.choice([800, 950, 5000]), rng.choice([1500.0, None]), 1.0, "VACANT", i % 2 == 0) for i in range(40)]
+    units = spark.createDataFrame(rows + [(*row[:5], 1600.0, 1.0, "NOTICE", False) for row in rows[:6]], UNITS)
+    comps = spark.createDataFrame([(f"{name}_{i}", name, 2, 2, 780.0 + 5 * i, 1400.0 + 7 * i, True)
+                                   for i in range(40) for name in (rng.choice(["House 0", "Elsewhere"]),)], COMPS)
+    summary = cmp.comp_summary(_brute(units, comps))
+    for wanted in (None, F.col("needs_pricing")):
+        found = cmp.with_comp_summary(units, comps, RUN_TS, ["advertised_rent"], wanted)
+        expected = (units if wanted is None else units.filter(wanted)).select("property", "unit_id", "advertised_rent").join(
+            summary, ["property", "unit_id"], "left")
+        rows_equal(spark_rows(found), spark_rows(expected, found.columns))
+    # Lines leave the search with their comparables: neither is moved after it.
+    plan = cmp.unit_competitor_pairs(units, comps, RUN_TS)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("FlatMapCoGroupsInArrow")[0]
