@@ -16,6 +16,7 @@ from rentwise.functions import columns as C
 from rentwise.params import job_dir
 from rentwise.plans.context import Inputs
 from rentwise.sources import publish, tables
+from rentwise.sources.shared import looked_up, stored
 
 #: Leases of the last month test the model instead of teaching it.
 TEST_DAYS = 31
@@ -28,12 +29,16 @@ def _median(value: Column) -> Column:
 
 
 def leased_homes(units: DataFrame, leases: DataFrame) -> DataFrame:
-    """Every lease with a rent, beside each version of its home on the rent roll and the ``lines`` that show it."""
-    homes = units.groupBy(
-        C.plain("property").alias("property"), C.plain("unit_id").alias("unit_id"), "bed", "sqft"
-    ).agg(F.count(F.lit(1)).alias("lines"))
+    """Every lease with a rent, beside each version of its home on the rent roll and the ``lines`` that show it.
+
+    Only lines of leased homes are moved and counted.
+    """
     signed = leases.filter("Signed_Rent > 0").select(
         C.plain("Property").alias("property"), C.plain("Unit").alias("unit_id"), "Signed_On", "Signed_Rent")
+    key = F.xxhash64("property", "unit_id").alias("key")
+    lines = units.select(C.plain("property").alias("property"), C.plain("unit_id").alias("unit_id"), "bed", "sqft")
+    homes = lines.withColumn("key", key).join(looked_up(signed.select(key).distinct()), "key", "left_semi").groupBy(
+        "property", "unit_id", "bed", "sqft").agg(F.count(F.lit(1)).alias("lines"))
     return signed.join(homes, ["property", "unit_id"])
 
 
@@ -96,7 +101,7 @@ def achievable_rent(spark: SparkSession, data_dir: str, train_until: date | str
     state = tables.source_state(spark, data_dir, ["rent_roll", "signed_leases"])
     known = publish.current_commit(spark, f"{base}/errors")
     if known is None or known["note"] != state:
-        homes = leased_homes(inputs.units, tables.read_source(spark, data_dir, "signed_leases"))
+        homes = stored(leased_homes(inputs.units, tables.read_source(spark, data_dir, "signed_leases")))
         publish.publish(learn_rates(homes.filter(F.col("Signed_On") <= F.lit(until).cast("date"))), f"{base}/rates", state)
         rates = publish.read_current(spark, f"{base}/rates")
         if rates.isEmpty():

@@ -56,3 +56,12 @@ def test_few_leases_are_drawn_to_the_rates_above(spark):
 def test_nothing_to_learn_from(spark, sf_small):
     with pytest.raises(ValueError, match="no lease"):
         rents.achievable_rent(spark, sf_small, date(2000, 1, 1))
+
+
+def test_only_leased_homes_are_counted(spark):
+    # Made-up homes, one of them leased.
+    units = spark.createDataFrame([("Elm", "1", 1, 600), ("Elm", "1", 1, 600), ("Elm", "2", 1, 700)], "property string, unit_id string, bed long, sqft long")
+    leases = spark.createDataFrame([("Elm", "1", None, 1200.0)], "Property string, Unit string, Signed_On date, Signed_Rent double")
+    homes = rents.leased_homes(units, leases)
+    assert [tuple(r) for r in homes.collect()] == [("elm", "1", None, 1200.0, 1, 600, 2)]
+    assert "LeftSemi" in homes._jdf.queryExecution().executedPlan().toString()
