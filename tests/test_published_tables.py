@@ -27,7 +27,7 @@ def data(sf_small):
     """A copy of the smallest sample, for which nothing has been published yet."""
     folder = tempfile.mkdtemp(prefix="rentwise-published-", dir="/tmp")
     for table in ("rent_roll", "competition"):
-        shutil.copy(f"{sf_small}/{table}.parquet", f"{folder}/{table}.parquet")
+        shutil.copyfile(f"{sf_small}/{table}.parquet", f"{folder}/{table}.parquet")
     return folder
 
 
